@@ -19,8 +19,14 @@ from meteoloom.operators import observations as obs
 from meteoloom.operators import reconcile as rec
 from meteoloom.operators import stations as st
 from meteoloom.operators import vocabulary as voc
+from meteoloom.operators import metadata as meta
+from meteoloom.plans import discover as disc
+from meteoloom.plans import ingest as ing
 from meteoloom.plans import publish as pub
-from meteoloom.session import use_utc
+from meteoloom.session import fresh_dir, use_utc
+from meteoloom.sinks import observation_store as store
+from meteoloom.sources import bulletin, logger, portal, workbook
+from meteoloom.sources import files as src_files
 from meteoloom.sources.tables import Tables
 
 # The week the weekly publication report covers, and the channel it leaves out.
@@ -258,3 +264,247 @@ def reconcile_observations(spark: SparkSession, root: str) -> DataFrame:
     """created / updated / reused per Datastream and instant."""
     plan = _plan(_tables(spark, root)).filter(F.col("outcome") != "unavailable")
     return plan.select("datastream_iot_id", "phenomenon_time", "outcome", "existing_iot_id")
+
+
+
+# ---------------------------------------------------------------- logger files
+
+def toa5_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Reading rows of live logger bodies."""
+    return logger.toa5_readings(_tables(spark, root).raw_documents)
+
+
+def toa5_station_info(spark: SparkSession, root: str) -> DataFrame:
+    """Logger details line of each whole logger body."""
+    return logger.toa5_station_info(_tables(spark, root).raw_documents)
+
+
+def toa5_channels(spark: SparkSession, root: str) -> DataFrame:
+    """Channels named in each whole logger body's header lines."""
+    out = logger.toa5_channels(_tables(spark, root).raw_documents)
+    return out.select("doc_id", "provider", "station_key", "ordinal", "name", "units", "process")
+
+
+def toa5_archive_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Reading rows of archive bodies with UTC times."""
+    t = _tables(spark, root)
+    return logger.toa5_archive_readings(t.raw_documents, t.weather_stations)
+
+
+def unpivot_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Live logger reading rows in long form."""
+    t = _tables(spark, root)
+    return logger.unpivot_readings(t.raw_documents, t.source_files)
+
+
+def attach_headers(spark: SparkSession, root: str) -> DataFrame:
+    """Cells of headerless fragments named from saved file headers."""
+    t = _tables(spark, root)
+    return logger.attach_headers(t.raw_documents, t.source_files)
+
+
+def rollup_station_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Logger station details from each station's last file."""
+    return disc.rollup_station_attributes(_tables(spark, root).raw_documents)
+
+
+def discover_logger_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Live logger stations' channels and details."""
+    return disc.discover_logger_metadata(_tables(spark, root).raw_documents)
+
+
+def discover_archive_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Archive stations' channels, details and default position."""
+    return disc.discover_archive_metadata(_tables(spark, root).raw_documents)
+
+
+# ---------------------------------------------------------------- portal
+
+def hobo_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Reading rows of portal TSV bodies (bad times left out)."""
+    t = _tables(spark, root)
+    return portal.hobo_readings(t.raw_documents, t.weather_stations).rows
+
+
+def assign_sections(spark: SparkSession, root: str) -> DataFrame:
+    """Key-value items of portal pages with their section."""
+    items = portal.page_items(_tables(spark, root).raw_documents)
+    return portal.assign_sections(items).select("doc_id", "item_no", "section", "section_name", "key", "value")
+
+
+def portal_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Device records of portal pages."""
+    out = portal.portal_devices(_tables(spark, root).raw_documents)
+    return out.select("doc_id", "station_key", "ordinal", "kind", "name", "attributes")
+
+
+def portal_data_files(spark: SparkSession, root: str) -> DataFrame:
+    """Downloadable data files linked from portal pages."""
+    out = portal.portal_data_files(_tables(spark, root).raw_documents)
+    return out.select("doc_id", "station_key", "launch_index", "label", "filename", "url")
+
+
+def portal_latest_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Latest-conditions readings of portal pages."""
+    return portal.portal_latest_readings(_tables(spark, root).raw_documents)
+
+
+def discover_portal_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Portal stations' channels and device ids."""
+    return disc.discover_portal_metadata(_tables(spark, root).raw_documents)
+
+
+def audit_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Drift found in fetched portal pages."""
+    return portal.audit_pages(_tables(spark, root).raw_documents)
+
+
+# ---------------------------------------------------------------- bulletins and registry
+
+def swob_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Every result element of every bulletin."""
+    out = bulletin.swob_observations(_tables(spark, root).raw_documents).rows
+    return out.select("doc_id", "station_key", "ordinal", "property", "result", "uom", "phenomenon_time")
+
+
+def swob_channels(spark: SparkSession, root: str) -> DataFrame:
+    """Channels of each station's latest bulletin."""
+    return bulletin.swob_channels(_tables(spark, root).raw_documents).drop("provider")
+
+
+def station_registry_table(spark: SparkSession, root: str) -> DataFrame:
+    """The bulletin station registry as a typed table."""
+    return bulletin.station_registry_table(_tables(spark, root).station_registry)
+
+
+def swob_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Latest-bulletin URLs to fetch."""
+    return bulletin.swob_requests(_tables(spark, root).station_registry).rows
+
+
+def enrich_from_registry(spark: SparkSession, root: str) -> DataFrame:
+    """Registry columns of each bulletin station."""
+    t = _tables(spark, root)
+    keys = t.weather_stations.filter(F.col("provider") == "swob").select("station_key").distinct()
+    return bulletin.enrich_from_registry(keys, t.station_registry).rows
+
+
+def discover_bulletin_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Bulletin stations' channels with registry name and position."""
+    t = _tables(spark, root)
+    return bulletin.discover_bulletin_metadata(t.raw_documents, t.station_registry).rows
+
+
+# ---------------------------------------------------------------- workbooks
+
+def workbook_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Reading rows of workbook Summary sheets."""
+    t = _tables(spark, root)
+    return workbook.workbook_readings(t.workbook_cells, t.weather_stations)
+
+
+def workbook_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Channel list and configuration of each workbook."""
+    return workbook.workbook_metadata(_tables(spark, root).workbook_cells)
+
+
+def discover_workbook_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Energy stations' channels and configuration."""
+    return workbook.discover_workbook_metadata(_tables(spark, root).workbook_cells)
+
+
+# ---------------------------------------------------------------- files
+
+def file_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Listed data files of every station."""
+    t = _tables(spark, root)
+    return src_files.file_manifest(t.source_files, t.weather_stations).rows
+
+
+def plan_increments(spark: SparkSession, root: str) -> DataFrame:
+    """Full, partial or no read for each data file."""
+    return src_files.plan_increments(_tables(spark, root).source_files)
+
+
+# ---------------------------------------------------------------- ingest into the store
+
+def _stored(spark: SparkSession, observations: DataFrame, table: str | None) -> DataFrame:
+    """Upsert into the observation table at ``table`` (a fresh folder under
+    the shared checkpoint folder when not given) and return what it holds."""
+    path = table or fresh_dir(spark, "observations")
+    store.upsert_observations(spark, observations, path)
+    return store.read_store(spark, path).select(*ing.OBS)
+
+
+def ingest_logger_observations(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Live logger bodies -> stored UTC observations."""
+    t = _tables(spark, root)
+    return _stored(spark, ing.ingest_logger(t.raw_documents, t.source_files, t.weather_stations).observations, table)
+
+
+def ingest_portal_observations(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Portal TSV bodies -> stored UTC observations matched to channels."""
+    t = _tables(spark, root)
+    out = ing.ingest_portal(t.raw_documents, t.source_files, t.channel_headers, t.weather_stations)
+    return _stored(spark, out.observations, table)
+
+
+def ingest_bulletin_observations(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """XML bulletins -> stored observations, corrections replacing."""
+    t = _tables(spark, root)
+    return _stored(spark, ing.ingest_bulletins(t.raw_documents).observations, table)
+
+
+def ingest_archive_observations(spark: SparkSession, root: str, table: str | None = None,
+                                interval: str | None = None) -> DataFrame:
+    """Archive logger bodies -> stored UTC observations."""
+    t = _tables(spark, root)
+    iv = Interval.parse(interval) if interval else None
+    return _stored(spark, ing.ingest_archive(t.raw_documents, t.weather_stations, interval=iv).observations, table)
+
+
+def ingest_workbook_observations(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Workbook Summary cells -> stored UTC observations."""
+    t = _tables(spark, root)
+    return _stored(spark, ing.ingest_workbooks(t.workbook_cells, t.weather_stations).observations, table)
+
+
+def ingest_mixed_providers(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Every provider's reader over the mixed document table -> one store."""
+    t = _tables(spark, root)
+    out = ing.ingest_mixed(t.raw_documents, t.workbook_cells, t.source_files, t.channel_headers, t.weather_stations)
+    return _stored(spark, out.observations, table)
+
+
+def union_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Long rows of all logger, archive and portal documents, no dedup."""
+    t = _tables(spark, root)
+    return ing.union_sources(t.raw_documents, t.source_files, t.weather_stations)
+
+
+def normalize_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """Local time texts per station with UTC instants and ISO text."""
+    t = _tables(spark, root)
+    return ing.normalize_timestamps(t.raw_documents, t.workbook_cells, t.weather_stations)
+
+
+# ---------------------------------------------------------------- stored tables
+
+UPSERT_CUTOFF = 1500
+
+
+def upsert_observations(spark: SparkSession, root: str, cutoff: int = UPSERT_CUTOFF,
+                        table: str | None = None) -> DataFrame:
+    """Store the log's rows below a batch cutoff, then upsert the rest as a
+    batch; returns the stored table."""
+    log = _tables(spark, root).observation_log
+    path = table or fresh_dir(spark, "observations")
+    store.upsert_observations(spark, obs.latest_observations(log.filter(F.col("batch_id") < cutoff)), path)
+    store.upsert_observations(spark, obs.latest_observations(log.filter(F.col("batch_id") >= cutoff)), path)
+    return store.read_store(spark, path)
+
+
+def apply_metadata_patches(spark: SparkSession, root: str) -> DataFrame:
+    """Station metadata after the queued manual edits."""
+    t = _tables(spark, root)
+    return meta.apply_metadata_patches(t.weather_stations, t.metadata_patches)
