@@ -98,11 +98,12 @@ def keep_known_properties(spark: SparkSession, root: str) -> DataFrame:
     """Log rows whose property matches a channel of their station."""
     t = _tables(spark, root)
     log = t.observation_log.select("obs_seq", "provider", "station_key", "property", "phenomenon_time", "result")
-    return ch.keep_known_properties(log, t.channel_headers).kept
+    kept = ch.keep_known_properties(log, t.channel_headers).kept
+    return kept.select("obs_seq", "provider", "station_key", "property", "phenomenon_time", "result", "channel")
 
 
 def filter_channels(spark: SparkSession, root: str, allowed: list[str] | None = None,
-                    blocked: list[str] | None = REPORT_BLOCKED) -> DataFrame:
+                    blocked: list[str] | None = None) -> DataFrame:
     """Station channels kept by an allow list, or else a block list."""
     headers = _tables(spark, root).channel_headers
     channels = headers.filter(F.col("name") != "").select("provider", "station_key", "name").distinct()
