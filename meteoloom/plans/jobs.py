@@ -20,6 +20,7 @@ from meteoloom.operators import reconcile as rec
 from meteoloom.operators import stations as st
 from meteoloom.operators import vocabulary as voc
 from meteoloom.operators import metadata as meta
+from meteoloom.operators import payloads
 from meteoloom.plans import discover as disc
 from meteoloom.plans import ingest as ing
 from meteoloom.plans import publish as pub
@@ -204,13 +205,29 @@ def audit_entities(spark: SparkSession, root: str) -> DataFrame:
     return ent.audit_entities(t.weather_stations, t.channel_headers, t.vocab_triples)
 
 
+def _entity_plan(t: Tables):
+    things = ent.build_things(t.weather_stations)
+    datastreams = ent.build_datastreams(t.channel_headers, t.vocab_triples, t.sta_entities)
+    thing_plan = rec.reconcile_things(things, t.sta_entities)
+    ds_plan = rec.reconcile_datastreams(datastreams, thing_plan, t.sta_entities)
+    return things, datastreams, thing_plan, ds_plan
+
+
 def reconcile_entities(spark: SparkSession, root: str) -> DataFrame:
     """create / update / reuse for wanted Things and Datastreams."""
+    _, _, thing_plan, ds_plan = _entity_plan(_tables(spark, root))
+    return thing_plan.unionByName(ds_plan.drop("thing_iot_id"))
+
+
+def render_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Method, URL and JSON body of each planned Thing and Datastream write."""
     t = _tables(spark, root)
-    things = rec.reconcile_things(ent.build_things(t.weather_stations), t.sta_entities)
-    ds = rec.reconcile_datastreams(ent.build_datastreams(t.channel_headers, t.vocab_triples, t.sta_entities),
-                                   things, t.sta_entities)
-    return things.unionByName(ds.drop("thing_iot_id"))
+    things, datastreams, thing_plan, ds_plan = _entity_plan(t)
+    plan = thing_plan.withColumn("thing_iot_id", F.col("iot_id")).unionByName(ds_plan)
+    bodies = (payloads.thing_bodies(things).withColumn("entity_type", F.lit("Thing"))
+              .unionByName(payloads.datastream_bodies(datastreams, t.sta_entities)
+                           .withColumn("entity_type", F.lit("Datastream"))))
+    return payloads.render_requests(plan, bodies)
 
 
 def reconcile_locations(spark: SparkSession, root: str) -> DataFrame:
