@@ -526,3 +526,19 @@ def apply_metadata_patches(spark: SparkSession, root: str) -> DataFrame:
     """Station metadata after the queued manual edits."""
     t = _tables(spark, root)
     return meta.apply_metadata_patches(t.weather_stations, t.metadata_patches)
+
+
+# ---------------------------------------------------------------- streams
+
+def stream_ingest_observations(spark: SparkSession, root: str, table: str | None = None,
+                               checkpoint: str | None = None) -> DataFrame:
+    """Fold the observation log, read as a stream, into the current
+    observation table (late corrections of any age applied) and return the
+    table once the stream has drained what is available."""
+    from meteoloom.streaming import ingest as stream_ingest
+    use_utc(spark)
+    table = table or fresh_dir(spark, "stream-observations")
+    checkpoint = checkpoint or fresh_dir(spark, "stream-ingest-checkpoint")
+    log = stream_ingest.read_log_stream(spark, Tables(spark, root).path("observation_log"))
+    stream_ingest.start_ingest(log, table, checkpoint).awaitTermination()
+    return stream_ingest.read_current(spark, table)
