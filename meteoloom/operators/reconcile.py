@@ -106,10 +106,17 @@ def reconcile_observations(wanted: DataFrame, sta_observations: DataFrame) -> Da
     (Datastream, instant); both sides are shuffled on that high-cardinality
     key, so a hot station does not concentrate in one task.
     """
-    first = first_existing_observations(sta_observations)
+    return diff_observations(wanted, first_existing_observations(sta_observations))
+
+
+def diff_observations(wanted: DataFrame, first: DataFrame) -> DataFrame:
+    """created / updated / reused against one known service observation per
+    (Datastream, instant): ``first`` has ``existing_iot_id``,
+    ``existing_result`` and ``existing_result_time``."""
     j = wanted.join(first, ["datastream_iot_id", "phenomenon_time"], "left")
     same = json_equal(F.col("result_json"), F.col("existing_result")) & \
         F.coalesce(F.col("result_time") == F.col("existing_result_time"), F.lit(False))
-    outcome = (F.when(F.col("existing_iot_id").isNull(), F.lit("created"))
+    known = F.col("existing_iot_id").isNotNull() | F.col("existing_result").isNotNull()
+    outcome = (F.when(~known, F.lit("created"))
                .when(same, F.lit("reused")).otherwise(F.lit("updated")))
     return j.withColumn("outcome", outcome)

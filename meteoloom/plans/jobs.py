@@ -542,3 +542,42 @@ def stream_ingest_observations(spark: SparkSession, root: str, table: str | None
     log = stream_ingest.read_log_stream(spark, Tables(spark, root).path("observation_log"))
     stream_ingest.start_ingest(log, table, checkpoint).awaitTermination()
     return stream_ingest.read_current(spark, table)
+
+
+def _outbox_delivery(spark: SparkSession, delivery):
+    from meteoloom.sinks.service import Delivery
+    return delivery or Delivery(outbox=fresh_dir(spark, "service-outbox"))
+
+
+def publish_observations(spark: SparkSession, root: str, interval: str | None = None,
+                         delivery=None) -> DataFrame:
+    """Send the planned creates and updates of current observations (all of
+    them, or a closed interval's) to each Datastream's collection on the
+    service, and return one row per request with its response. Without a
+    ``delivery`` the requests are queued in an outbox folder."""
+    t = _tables(spark, root)
+    iv = Interval.parse(interval) if interval else None
+    requests = pub.observation_requests(_plan(t, iv))
+    return _outbox_delivery(spark, delivery)(spark, requests)
+
+
+def stream_publish_observations(spark: SparkSession, root: str, delivery=None,
+                                state_table: str | None = None, ledger: str | None = None,
+                                checkpoint: str | None = None) -> DataFrame:
+    """Publish the observation log, read as a stream, to the service: every
+    micro-batch sends creates for new readings and updates for corrected
+    ones, never a request whose value the service already has or was
+    already sent. Returns the ledger of requests made."""
+    from meteoloom.streaming import ingest as stream_ingest
+    from meteoloom.streaming import publish as stream_publish
+    t = _tables(spark, root)
+    ctx = stream_publish.PublishContext(
+        headers=t.channel_headers, entities=t.sta_entities, triples=t.vocab_triples,
+        sta_observations=t.sta_observations,
+        state_table=state_table or fresh_dir(spark, "stream-publish-state"),
+        ledger=ledger or fresh_dir(spark, "stream-publish-ledger"),
+        delivery=_outbox_delivery(spark, delivery))
+    log = stream_ingest.read_log_stream(spark, t.path("observation_log"))
+    query = stream_publish.start_publish(log, ctx, checkpoint or fresh_dir(spark, "stream-publish-checkpoint"))
+    query.awaitTermination()
+    return stream_publish.read_ledger(spark, ctx.ledger)
