@@ -120,3 +120,32 @@ def diff_observations(wanted: DataFrame, first: DataFrame) -> DataFrame:
     outcome = (F.when(~known, F.lit("created"))
                .when(same, F.lit("reused")).otherwise(F.lit("updated")))
     return j.withColumn("outcome", outcome)
+
+
+def reconcile_sensors(sensors: DataFrame, entities: DataFrame) -> DataFrame:
+    """create / update / reuse for each wanted Sensor, matched across the
+    service on name and description; encodingType and metadata compared."""
+    existing = (entities.filter(F.col("entity_type") == "Sensor")
+                .select("iot_id", "name", "description",
+                        F.get_json_object("body", "$.encodingType").alias("ex_encoding"),
+                        F.get_json_object("body", "$.metadata").alias("ex_metadata")))
+    first = _first_by_key(existing, ["name", "description"], ["ex_encoding", "ex_metadata"])
+    j = sensors.join(first, ["name", "description"], "left")
+    same = (F.col("encoding_type").eqNullSafe(F.col("ex_encoding"))
+            & F.col("metadata").eqNullSafe(F.col("ex_metadata")))
+    outcome = F.when(F.col("iot_id").isNull(), "create").when(same, "reuse").otherwise("update")
+    return j.withColumn("outcome", outcome)
+
+
+def reconcile_observed_properties(props: DataFrame, entities: DataFrame) -> DataFrame:
+    """create / update / reuse for each wanted ObservedProperty, matched on
+    name alone; description and definition compared."""
+    existing = (entities.filter(F.col("entity_type") == "ObservedProperty")
+                .select("iot_id", "name", F.col("description").alias("ex_description"),
+                        F.get_json_object("body", "$.definition").alias("ex_definition")))
+    first = _first_by_key(existing, ["name"], ["ex_description", "ex_definition"])
+    j = props.join(first, ["name"], "left")
+    same = (F.col("description").eqNullSafe(F.col("ex_description"))
+            & F.col("definition").eqNullSafe(F.col("ex_definition")))
+    outcome = F.when(F.col("iot_id").isNull(), "create").when(same, "reuse").otherwise("update")
+    return j.withColumn("outcome", outcome)

@@ -581,3 +581,26 @@ def stream_publish_observations(spark: SparkSession, root: str, delivery=None,
     query = stream_publish.start_publish(log, ctx, checkpoint or fresh_dir(spark, "stream-publish-checkpoint"))
     query.awaitTermination()
     return stream_publish.read_ledger(spark, ctx.ledger)
+
+
+def publish_station_entities(spark: SparkSession, root: str, delivery=None) -> DataFrame:
+    """Create or update Things, Locations, Sensors, ObservedProperties and
+    Datastreams of all stations on the service, in dependency order; returns
+    each entity's outcome, request, response and id (the links to keep)."""
+    from meteoloom.plans import publish_entities as pe
+    t = _tables(spark, root)
+    return pe.publish_station_entities(spark, t.weather_stations, t.channel_headers, t.vocab_triples,
+                                       t.sta_entities, _outbox_delivery(spark, delivery))
+
+
+def publish_entities(spark: SparkSession, root: str, delivery=None) -> DataFrame:
+    """Send the planned Thing and Datastream creates and updates (those of
+    ``reconcile_entities``) to the service, Things first so a new Thing's
+    returned id places its Datastreams; Sensors and ObservedProperties are
+    linked by their existing ids. Returns outcomes, requests and ids."""
+    from meteoloom.plans import publish_entities as pe
+    t = _tables(spark, root)
+    out = pe.publish_station_entities(spark, t.weather_stations, t.channel_headers, t.vocab_triples,
+                                      t.sta_entities, _outbox_delivery(spark, delivery),
+                                      types=("Thing", "Datastream"))
+    return out.filter(F.col("entity_type").isin("Thing", "Datastream"))
