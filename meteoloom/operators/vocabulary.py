@@ -91,7 +91,7 @@ def audit_vocabulary(triples: DataFrame) -> DataFrame:
 def channel_vocabulary(channels: DataFrame, vocab: DataFrame) -> DataFrame:
     """Attach the flattened vocabulary row of each ``(provider, channel)``.
 
-    The vocabulary is a small reference table; Spark broadcasts it when its
+    The vocabulary is a small lookup table; Spark broadcasts it when its
     measured size is under the broadcast threshold and shuffles otherwise.
     """
     keyed = channels.withColumn("subject", profiles.vocab_subject(F.col("provider"), F.col("channel")))

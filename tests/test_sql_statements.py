@@ -4,10 +4,10 @@ that SQL, run by DuckDB over the same stored tables."""
 import pytest
 
 import frames
-from meteoloom import reference_sql
+from meteoloom import sql_statements
 from meteoloom.plans import jobs
 
-STATEMENTS = reference_sql.statements()
+STATEMENTS = sql_statements.statements()
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
