@@ -30,10 +30,10 @@ timed AS (
 cells AS (
   SELECT provider, station_key, names[p + 1] AS property, ts AS phenomenon_time,
          CASE WHEN all_cells[p + 1] = 'NAN' THEN NULL ELSE all_cells[p + 1] END AS result,
-         fetched_at, byte_offset, line_no
+         fetched_at, byte_offset, line_no, doc_id
   FROM timed, unnest(generate_series(1, len(names) - 1)) AS g(p)
   WHERE ts IS NOT NULL AND len(names) > 1)
 SELECT provider, station_key, property, phenomenon_time, result FROM (
   SELECT *, row_number() OVER (PARTITION BY provider, station_key, property, phenomenon_time
-                               ORDER BY fetched_at DESC, byte_offset DESC, line_no DESC) AS rn
+                               ORDER BY fetched_at DESC, byte_offset DESC, line_no DESC, doc_id DESC) AS rn
   FROM cells WHERE property <> 'TIMESTAMP') WHERE rn = 1
