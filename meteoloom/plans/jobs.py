@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -490,8 +491,15 @@ def ingest_workbook_observations(spark: SparkSession, root: str, table: str | No
 def ingest_mixed_providers(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Every provider's reader over the mixed document table -> one store."""
     t = _tables(spark, root)
-    out = ing.ingest_mixed(t.raw_documents, t.workbook_cells, t.source_files, t.channel_headers, t.weather_stations)
-    return _stored(spark, out.observations, table)
+    # One pass over the documents: the readers of all providers share one
+    # persisted copy (spilled to disk when large, rebuilt from the source if
+    # an executor is lost) instead of each scanning the table.
+    docs = t.raw_documents.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        out = ing.ingest_mixed(docs, t.workbook_cells, t.source_files, t.channel_headers, t.weather_stations)
+        return _stored(spark, out.observations, table)
+    finally:
+        docs.unpersist()
 
 
 def union_sources(spark: SparkSession, root: str) -> DataFrame:
