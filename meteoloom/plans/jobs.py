@@ -530,10 +530,15 @@ def upsert_observations(spark: SparkSession, root: str, cutoff: int = UPSERT_CUT
     return store.read_store(spark, path)
 
 
-def apply_metadata_patches(spark: SparkSession, root: str) -> DataFrame:
-    """Station metadata after the queued manual edits."""
-    t = _tables(spark, root)
-    return meta.apply_metadata_patches(t.weather_stations, t.metadata_patches)
+def apply_metadata_patches(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Station metadata after the queued manual edits, written as the merged
+    metadata table at ``table`` (a fresh folder under the shared checkpoint
+    folder when not given) and read back from there."""
+    t = _tables(spark, root)
+    merged = meta.apply_metadata_patches(t.weather_stations, t.metadata_patches)
+    path = table or fresh_dir(spark, "station-metadata")
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 # ---------------------------------------------------------------- streams
