@@ -7,6 +7,7 @@ in ``sources``, ``operators``, ``plans``, ``sinks`` and ``streaming``.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
@@ -31,6 +32,8 @@ from meteoloom.sources import bulletin, logger, portal, workbook
 from meteoloom.sources import files as src_files
 from meteoloom.sources.tables import Tables
 
+_log = logging.getLogger("meteoloom")
+
 # The week the weekly publication report covers, and the channel it leaves out.
 REPORT_WEEK = Interval(datetime(2024, 1, 8, tzinfo=timezone.utc), datetime(2024, 1, 15, tzinfo=timezone.utc))
 REPORT_BLOCKED = ["RelHum"]
@@ -252,11 +255,28 @@ def route_observations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_observations_interval(spark: SparkSession, root: str, interval: str | None = None,
-                                  allowed: list[str] | None = None, blocked: list[str] | None = None) -> DataFrame:
-    """Outcome of publishing each current reading of an interval."""
+                                  allowed: list[str] | None = None, blocked: list[str] | None = None,
+                                  delivery=None) -> DataFrame:
+    """Publish the current readings of a closed interval (all of them when
+    none is given): plan each reading's outcome, POST the created and PATCH
+    the updated ones (nothing is sent for reused or unavailable readings),
+    and report the outcome counts. Returns the plan, one row per reading.
+
+    The plan is written once and read back, so the requests and the counts
+    come from the same plan; without a ``delivery`` the requests are queued
+    in an outbox folder.
+    """
     t = _tables(spark, root)
     iv = Interval.parse(interval) if interval else None
-    plan = _plan(t, iv, allowed, blocked)
+    folder = fresh_dir(spark, "publication")
+    _plan(t, iv, allowed, blocked).write.mode("overwrite").parquet(f"{folder}/plan")
+    plan = spark.read.parquet(f"{folder}/plan")
+    sent = _outbox_delivery(spark, delivery)(spark, pub.observation_requests(plan))
+    counts = pub.outcome_counts(plan)
+    counts.write.mode("overwrite").parquet(f"{folder}/counts")
+    report = {r.outcome: r.n for r in spark.read.parquet(f"{folder}/counts").collect()}   # four rows
+    failed = sent.filter(F.col("error").isNotNull()).count()
+    _log.info("published %s: %s; %d requests failed", iv or "all readings", report, failed)
     return plan.select("provider", "station_key", "property", "phenomenon_time", "datastream_iot_id",
                        "result_json", "outcome")
 
