@@ -28,6 +28,7 @@ from meteoloom.plans import ingest as ing
 from meteoloom.plans import publish as pub
 from meteoloom.session import fresh_dir, use_utc
 from meteoloom.sinks import observation_store as store
+from meteoloom.sinks.cursors import save_cursors
 from meteoloom.sources import bulletin, logger, portal, workbook
 from meteoloom.sources import files as src_files
 from meteoloom.sources.tables import Tables
@@ -475,17 +476,26 @@ def _stored(spark: SparkSession, observations: DataFrame, table: str | None) ->
     return store.read_store(spark, path).select(*ing.OBS)
 
 
-def ingest_logger_observations(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Live logger bodies -> stored UTC observations."""
+def ingest_logger_observations(spark: SparkSession, root: str, table: str | None = None,
+                               cursors: str | None = None) -> DataFrame:
+    """Live logger bodies -> stored UTC observations; then each file's header
+    and next byte are saved in the cursor table at ``cursors``."""
     t = _tables(spark, root)
-    return _stored(spark, ing.ingest_logger(t.raw_documents, t.source_files, t.weather_stations).observations, table)
+    out = ing.ingest_logger(t.raw_documents, t.source_files, t.weather_stations)
+    stored = _stored(spark, out.observations, table)
+    save_cursors(spark, out.cursors, cursors or fresh_dir(spark, "file-cursors"))
+    return stored
 
 
-def ingest_portal_observations(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Portal TSV bodies -> stored UTC observations matched to channels."""
+def ingest_portal_observations(spark: SparkSession, root: str, table: str | None = None,
+                               cursors: str | None = None) -> DataFrame:
+    """Portal TSV bodies -> stored UTC observations matched to channels; then
+    each file's header and next byte are saved in the cursor table."""
     t = _tables(spark, root)
     out = ing.ingest_portal(t.raw_documents, t.source_files, t.channel_headers, t.weather_stations)
-    return _stored(spark, out.observations, table)
+    stored = _stored(spark, out.observations, table)
+    save_cursors(spark, out.cursors, cursors or fresh_dir(spark, "file-cursors"))
+    return stored
 
 
 def ingest_bulletin_observations(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:

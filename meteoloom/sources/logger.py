@@ -23,6 +23,7 @@ from meteoloom.functions.text import (body_lines, csv_cells, delimited_cells, dr
                                       is_tab_delimited)
 from meteoloom.functions.timestamps import logger_time
 from meteoloom.operators.stations import station_offsets
+from meteoloom.sources import files as file_sources
 
 DOC = ("doc_id", "provider", "station_key", "uri", "byte_offset", "fetched_at")
 HEADER_LINES = 4
@@ -183,15 +184,5 @@ def logger_observations(docs: DataFrame, files: DataFrame | None, stations: Data
 
 
 def file_cursors(ldocs: DataFrame) -> DataFrame:
-    """Next read position of each file and the header of its latest whole read.
-
-    The cursor stops after the last line break of the furthest fetched range,
-    so a half-written last line is read again on the next poll.
-    """
-    complete = F.regexp_extract(F.col("content"), r"(?s)^.*\n", 0)
-    per_doc = ldocs.select("uri", "provider", "station_key", "fetched_at",
-                           F.when(F.col("whole"), F.col("names")).alias("header"),
-                           (F.col("byte_offset") + F.octet_length(complete)).alias("end"))
-    return (per_doc.groupBy("provider", "station_key", "uri")
-            .agg(F.max("end").alias("cursor"),
-                 F.max_by("header", F.when(F.col("header").isNotNull(), F.col("fetched_at"))).alias("headers")))
+    """Next read position and saved header of each logger file."""
+    return file_sources.file_cursors(ldocs.withColumn("header", F.when(F.col("whole"), F.col("names"))))
