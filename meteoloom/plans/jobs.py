@@ -487,12 +487,39 @@ def ingest_logger_observations(spark: SparkSession, root: str, table: str | None
     return stored
 
 
+def _fetch_portal_increments(spark: SparkSession, t: Tables, transport, now_epoch: int | None) -> DataFrame:
+    """New bodies of the portal's data files: each planned read is preceded
+    by the request that makes the portal regenerate the file."""
+    from meteoloom.sources import remote
+    files = t.source_files.filter(F.col("provider") == "hobo_portal")
+    plan = src_files.plan_increments(files).filter(F.col("action") != "skip")
+    requests = (plan.join(files.select("file_id", "station_key"), "file_id")
+                .select("station_key", "uri",
+                        F.when(F.col("action") == "partial", F.col("offset")).alias("range_start")))
+    now = int(now_epoch if now_epoch is not None else datetime.now(timezone.utc).timestamp())
+    refresh = portal.refresh_requests(t.raw_documents, now).select("uri", "refresh_url")
+    fetched = remote.fetch_after_refresh(spark, requests, refresh, transport)
+    good = fetched.filter(F.col("status").isin(200, 206))
+    return good.select(F.abs(F.xxhash64("uri", "range_start", F.current_timestamp())).alias("doc_id"),
+                       F.lit("hobo_portal").alias("provider"), "station_key", "uri",
+                       F.coalesce("range_start", F.lit(0)).cast("long").alias("byte_offset"),
+                       F.current_timestamp().alias("fetched_at"), F.decode("body", "UTF-8").alias("content"))
+
+
 def ingest_portal_observations(spark: SparkSession, root: str, table: str | None = None,
-                               cursors: str | None = None) -> DataFrame:
+                               cursors: str | None = None, transport=None,
+                               now_epoch: int | None = None) -> DataFrame:
     """Portal TSV bodies -> stored UTC observations matched to channels; then
-    each file's header and next byte are saved in the cursor table."""
+    each file's header and next byte are saved in the cursor table.
+
+    With a ``transport`` the planned increments of the portal's data files
+    are fetched first (each after its regeneration request) and ingested
+    together with the stored bodies."""
     t = _tables(spark, root)
-    out = ing.ingest_portal(t.raw_documents, t.source_files, t.channel_headers, t.weather_stations)
+    docs = t.raw_documents
+    if transport is not None:
+        docs = docs.unionByName(_fetch_portal_increments(spark, t, transport, now_epoch), allowMissingColumns=True)
+    out = ing.ingest_portal(docs, t.source_files, t.channel_headers, t.weather_stations)
     stored = _stored(spark, out.observations, table)
     save_cursors(spark, out.cursors, cursors or fresh_dir(spark, "file-cursors"))
     return stored

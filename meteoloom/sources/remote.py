@@ -141,3 +141,21 @@ def observations_from_pages(pages: DataFrame) -> DataFrame:
         F.try_to_timestamp(_unquoted(F.col("attrs")["phenomenonTime"])).alias("phenomenon_time"),
         F.try_to_timestamp(_unquoted(F.col("attrs")["resultTime"])).alias("result_time"),
         F.col("attrs")["result"].alias("result"))
+
+
+def fetch_after_refresh(spark: SparkSession, requests: DataFrame, refresh: DataFrame, transport,
+                        partitions: int = 16) -> DataFrame:
+    """Two-stage fetch for hosts that must regenerate a file first: every
+    ``refresh_url`` of ``refresh`` (keyed by ``uri``) is requested, and only
+    requests whose refresh answered 200 are then fetched. Requests whose
+    refresh failed come back with a null status and the refresh error."""
+    refreshed = fetch_documents(spark, refresh.select("uri", "refresh_url", F.lit(None).cast("long").alias("range_start")),
+                                transport, partitions, url_col="refresh_url")
+    ok = refreshed.filter(F.col("status") == 200).select("uri").distinct()
+    ready = requests.join(ok, "uri", "left_semi")
+    fetched = fetch_documents(spark, ready, transport, partitions)
+    failed = (requests.join(ok, "uri", "left_anti")
+              .select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in FETCH_FIELDS
+                             if f.name != "error"],
+                      F.lit("refresh failed").alias("error")))
+    return fetched.unionByName(failed.select(*fetched.columns))
