@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteoloom.functions import profiles
 from meteoloom.functions.interval import Interval, filter_interval as _filter_interval
 from meteoloom.operators import channels as ch
 from meteoloom.operators import entities as ent
@@ -348,9 +349,31 @@ def rollup_station_attributes(spark: SparkSession, root: str) -> DataFrame:
     return disc.rollup_station_attributes(_tables(spark, root).raw_documents)
 
 
-def discover_logger_metadata(spark: SparkSession, root: str) -> DataFrame:
-    """Live logger stations' channels and details."""
-    return disc.discover_logger_metadata(_tables(spark, root).raw_documents)
+def discover_logger_metadata(spark: SparkSession, root: str, metadata: str | None = None,
+                             overwrite: bool = False) -> DataFrame:
+    """Live logger stations' channels and details, discovered from the
+    header lines of their files.
+
+    Stored as well, under ``metadata`` (a fresh folder under the shared
+    checkpoint folder when not given): ``stations``, one row per station
+    that has no stored metadata yet (all of them with ``overwrite``), with
+    its templated name, details and channel list; and ``files``, the
+    station's data files with their current length and modified time.
+    """
+    t = _tables(spark, root)
+    channels = disc.discover_logger_metadata(t.raw_documents)
+    folder = metadata or fresh_dir(spark, "logger-metadata")
+    new = st.select_new_stations(channels, t.weather_stations, overwrite)
+    chosen = channels.join(new, ["provider", "station_key"], "left_semi")
+    channel_list = F.array_sort(F.collect_list(F.struct("ordinal", "channel", "units", "process")))
+    stations = (chosen.groupBy("provider", "station_key", "station_name", "logger_model", "serial_number", "program")
+                .agg(channel_list.alias("channels"))
+                .withColumn("name", profiles.station_name(F.col("provider"), F.col("station_key")))
+                .withColumn("description", profiles.station_description(F.col("provider"), F.col("station_key"))))
+    stations.write.mode("overwrite").parquet(f"{folder}/stations")
+    files = src_files.file_manifest(t.source_files.join(new, ["provider", "station_key"], "left_semi")).rows
+    files.write.mode("overwrite").parquet(f"{folder}/files")
+    return channels
 
 
 def discover_archive_metadata(spark: SparkSession, root: str) -> DataFrame:
