@@ -69,7 +69,9 @@ def _merge_properties(properties: pd.Series, edits: pd.Series) -> pd.Series:
 def apply_metadata_patches(stations: DataFrame, patches: DataFrame) -> DataFrame:
     """Each station's metadata after its queued edits (stations known only
     from patches are created with just the patched values)."""
-    base = latest_stations(stations).select(*STATION, "latitude", "longitude", "elevation", "utc_offset", "properties")
+    # The stored metadata as it is, offset text included.
+    base = latest_stations(stations, normalize_offset=False).select(
+        *STATION, "latitude", "longitude", "elevation", "utc_offset", "properties")
     live = patches.filter(F.col("value").isNotNull())
     last = (live.groupBy(*STATION, "key_path")
             .agg(F.max(F.struct("written_at", "patch_id", "value", "mode")).alias("p"))

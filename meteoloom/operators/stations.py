@@ -12,15 +12,16 @@ from meteoloom.functions.timestamps import normalized_offset
 STATION = ("provider", "station_key")
 
 
-def latest_stations(stations: DataFrame) -> DataFrame:
+def latest_stations(stations: DataFrame, normalize_offset: bool = True) -> DataFrame:
     """One row per station: the stored row with the greatest
-    ``(updated_at, station_id)``; ``utc_offset`` normalised to ``+hh:mm``."""
+    ``(updated_at, station_id)``; ``utc_offset`` normalised to ``+hh:mm``
+    unless ``normalize_offset`` is false."""
     others = [c for c in stations.columns if c not in STATION]
     ordered = ["updated_at", "station_id"] + [c for c in others if c not in ("updated_at", "station_id")]
     best = F.max(F.struct(*ordered)).alias("s")
-    return (stations.groupBy(*STATION).agg(best)
-            .select(*STATION, *[F.col(f"s.{c}").alias(c) for c in others])
-            .withColumn("utc_offset", normalized_offset(F.col("utc_offset"))))
+    latest = (stations.groupBy(*STATION).agg(best)
+              .select(*STATION, *[F.col(f"s.{c}").alias(c) for c in others]))
+    return latest.withColumn("utc_offset", normalized_offset(F.col("utc_offset"))) if normalize_offset else latest
 
 
 def station_offsets(stations: DataFrame, default: str | dict[str, str] | None = None) -> DataFrame:
