@@ -118,3 +118,35 @@ def test_stream_never_sends_twice(spark, scratch):
                   for r in publish.read_ledger(spark, ctx.ledger).collect())
     # no vocabulary: the type falls back to a plain observation, so results are JSON text
     assert sent == [("PATCH", "Observations(500)", 1, '"1.5"'), ("POST", "Datastreams(11)/Observations", 2, '"2.0"')]
+
+
+class ServiceWithOneObservation(HttpTransport):
+    """Holds one observation already (made up for the test); counts POSTs."""
+    posts = 0
+
+    def request(self, method, url, body=None, headers=None):
+        if method == "GET" and "Observations?$filter=" in url:
+            found = "2024-01-08T01%3A00%3A00.000Z" in url
+            return 200, {}, (b'{"value": [{"@iot.id": 77}]}' if found else b'{"value": []}')
+        if method == "POST":
+            ServiceWithOneObservation.posts += 1
+            return 201, {"Location": "http://svc/v1.1/Observations(90)"}, b""
+        return 204, {}, b""
+
+
+def test_retried_posts_look_first(spark):
+    ts = dt.datetime(2024, 1, 8, 1, 0, tzinfo=UTC)
+    plan = spark.createDataFrame([
+        ("swob", "S", "a", ts, 7, "1.0", "created", None),
+        ("swob", "S", "a", ts + dt.timedelta(hours=1), 7, "2.0", "created", None),
+    ], PLAN_SCHEMA)
+    frame = observation_requests(plan).toPandas()
+    ServiceWithOneObservation.posts = 0
+    out = ServiceWithOneObservation("http://svc/v1.1").deliver(frame, check_first=True)
+    by_hour = {t.hour: (s, i) for t, s, i in zip(frame["phenomenon_time"], out["status"], out["iot_id"])}
+    assert by_hour == {1: (200, 77), 2: (201, 90)}
+    assert ServiceWithOneObservation.posts == 1
+    # a first attempt sends without looking
+    ServiceWithOneObservation.posts = 0
+    ServiceWithOneObservation("http://svc/v1.1").deliver(frame, check_first=False)
+    assert ServiceWithOneObservation.posts == 2
