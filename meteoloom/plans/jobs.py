@@ -697,3 +697,22 @@ def publish_entities(spark: SparkSession, root: str, delivery=None) -> DataFrame
                                       t.sta_entities, _outbox_delivery(spark, delivery),
                                       types=("Thing", "Datastream"))
     return out.filter(F.col("entity_type").isin("Thing", "Datastream"))
+
+
+def publication_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Per Datastream: how many current readings the service still lacks
+    (``to_create``) or holds with another value (``to_update``), the latest
+    current reading, the latest reading on the service, and how far the
+    service trails (``lag_hours``; null when the service has none)."""
+    t = _tables(spark, root)
+    plan = _plan(t).filter(F.col("datastream_iot_id").isNotNull() & (F.col("outcome") != "unavailable"))
+    wanted = (plan.groupBy("provider", "station_key", "datastream_iot_id")
+              .agg(F.count_if(F.col("outcome") == "created").alias("to_create"),
+                   F.count_if(F.col("outcome") == "updated").alias("to_update"),
+                   F.max("phenomenon_time").alias("latest_current")))
+    held = (t.sta_observations.groupBy("datastream_iot_id")
+            .agg(F.max("phenomenon_time").alias("latest_on_service")))
+    lag = (F.unix_timestamp("latest_current") - F.unix_timestamp("latest_on_service")) / 3600.0
+    return (wanted.join(held, "datastream_iot_id", "left")
+            .select("provider", "station_key", "datastream_iot_id", "to_create", "to_update",
+                    "latest_current", "latest_on_service", F.greatest(lag, F.lit(0.0)).alias("lag_hours")))
