@@ -40,10 +40,16 @@ def order_observations(df: DataFrame, num_partitions: int | None = None) -> Data
     Range partitioning on (station, time, ...) keeps each station's rows in
     order across consecutive partitions while splitting a hot station over
     several tasks; a hash partition per station would put it in one task.
+    Exact copies (a re-sent batch) share every sort key and could not be
+    split, so they are first counted (with a map-side partial aggregate) and
+    re-expanded in place after the sort. Repeats are kept.
     """
     keys = [F.col(c) for c in ("provider", "station_key", "phenomenon_time", "property", *WRITE_ORDER)]
-    parted = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
-    return parted.sortWithinPartitions(*keys)
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    parted = counted.repartitionByRange(num_partitions, *keys) if num_partitions else counted.repartitionByRange(*keys)
+    ordered = parted.sortWithinPartitions(*keys, *[F.col(c) for c in df.columns])
+    return (ordered.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+            .drop("_copies", "_copy"))
 
 
 def normalize_missing(df: DataFrame, result_col: str = "result") -> DataFrame:
