@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoloom.functions import profiles
+from meteoloom.operators.joins import measured_side
 
 STATION = ("provider", "station_key")
 # Providers whose channel lists are merged across files (first name wins).
@@ -117,7 +118,9 @@ class KnownProperties:
 def keep_known_properties(log: DataFrame, headers: DataFrame) -> KnownProperties:
     """Semi-join the log to the channel map; unmatched properties are listed
     with their row counts."""
-    mapping = match_channels(log, headers)
+    # One row per distinct (station, property): broadcast when measured small,
+    # so the log is neither shuffled nor skewed by a hot property here.
+    mapping = measured_side(match_channels(log, headers), "property-map")
     joined = log.join(mapping, [*STATION, "property"], "left")
     kept = joined.filter(F.col("channel").isNotNull())
     dropped = (joined.filter(F.col("channel").isNull())

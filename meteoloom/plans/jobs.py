@@ -24,6 +24,7 @@ from meteoloom.operators import stations as st
 from meteoloom.operators import vocabulary as voc
 from meteoloom.operators import metadata as meta
 from meteoloom.operators import payloads
+from meteoloom.operators.joins import measured_side
 from meteoloom.plans import discover as disc
 from meteoloom.plans import ingest as ing
 from meteoloom.plans import publish as pub
@@ -88,7 +89,7 @@ def coerce_results(spark: SparkSession, root: str) -> DataFrame:
     log = t.observation_log.select("obs_seq", "provider", "station_key", "property", "result").distinct()
     mapping = ch.match_channels(t.observation_log, t.channel_headers)
     units = voc.lookup_unit(t.channel_headers, t.vocab_triples).select("provider", "channel", "observation_type")
-    routes = mapping.join(units, ["provider", "channel"], "left")
+    routes = measured_side(mapping.join(units, ["provider", "channel"], "left"), "property-types")
     typed = obs.coerce_results(log.join(routes, ["provider", "station_key", "property"], "left"))
     return typed.select("obs_seq", "observation_type", "result_double", "result_long", "result_text")
 
