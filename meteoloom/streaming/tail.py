@@ -20,6 +20,7 @@ like an append; keep polls frequent relative to how often loggers rotate.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -71,16 +72,20 @@ class GrowingFilesReader(DataSourceStreamReader):
     def latestOffset(self) -> dict:
         transport = _transport(self.options)
         committed = getattr(self, "_last", None) or self.initialOffset()
-        latest = {}
-        for uri in self.files:
+
+        def next_cursor(uri: str) -> int:
             cursor = int(committed.get(uri, 0))
             length = transport.head(uri)
             if length is None or length == cursor:
-                latest[uri] = cursor
-            elif length < cursor:            # reset: read again from the start
-                latest[uri] = last_line_end(transport, uri, 0, length)
-            else:
-                latest[uri] = last_line_end(transport, uri, cursor, length)
+                return cursor
+            if length < cursor:              # reset: read again from the start
+                return last_line_end(transport, uri, 0, length)
+            return last_line_end(transport, uri, cursor, length)
+
+        # Listing is one small request per file; run them concurrently.
+        workers = int(self.options.get("listing_threads", "16"))
+        with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+            latest = dict(zip(self.files, pool.map(next_cursor, self.files)))
         self._last = latest
         return latest
 
