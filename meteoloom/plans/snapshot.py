@@ -33,8 +33,22 @@ def _child_scopes(parents: DataFrame, base: str, parent: str, child: str) -> Dat
                                    F.lit(f")/{child}")).alias("scope"))
 
 
-def read_snapshot(spark: SparkSession, base_url: str, transport, partitions: int = 16) -> Snapshot:
-    """Entities and observations of the service at ``base_url``."""
+def observation_scopes(datastreams: DataFrame, base: str, slices: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Observation collections to page through: one per Datastream, or, with
+    ``slices`` (``[start, end)`` ISO instants), one per Datastream and time
+    window, so a Datastream with many observations pages in parallel."""
+    whole = _child_scopes(datastreams, base, "Datastreams", "Observations")
+    if not slices:
+        return whole
+    filters = F.array(*[F.lit(f"phenomenonTime ge {start} and phenomenonTime lt {end}") for start, end in slices])
+    return (whole.select("scope", F.explode(filters).alias("window"))
+            .select(F.concat(F.col("scope"), F.lit("?$filter="), F.url_encode("window")).alias("scope")))
+
+
+def read_snapshot(spark: SparkSession, base_url: str, transport, partitions: int = 16,
+                  slices: list[tuple[str, str]] | None = None) -> Snapshot:
+    """Entities and observations of the service at ``base_url``; ``slices``
+    splits each Datastream's observations into time windows."""
     base = base_url.rstrip("/")
     top = read_collections(spark, _scopes(spark, [f"{base}/Things", f"{base}/Sensors", f"{base}/ObservedProperties"]),
                            transport, partitions)
@@ -46,8 +60,7 @@ def read_snapshot(spark: SparkSession, base_url: str, transport, partitions: int
         .unionByName(_child_scopes(things, base, "Things", "Datastreams")), transport, partitions)
     locations = entities_from_pages(children.filter(F.col("scope").endswith("/Locations")), "Location", "thing")
     datastreams = entities_from_pages(children.filter(F.col("scope").endswith("/Datastreams")), "Datastream", "thing")
-    obs_pages = read_collections(spark, _child_scopes(datastreams, base, "Datastreams", "Observations"),
-                                 transport, partitions)
+    obs_pages = read_collections(spark, observation_scopes(datastreams, base, slices), transport, partitions)
     entities = things.unionByName(locations).unionByName(sensors).unionByName(props).unionByName(datastreams)
     errors = top.unionByName(children).unionByName(obs_pages).filter(F.col("error").isNotNull())
     snapshot = Snapshot(entities, observations_from_pages(obs_pages))

@@ -150,3 +150,16 @@ def test_retried_posts_look_first(spark):
     ServiceWithOneObservation.posts = 0
     ServiceWithOneObservation("http://svc/v1.1").deliver(frame, check_first=False)
     assert ServiceWithOneObservation.posts == 2
+
+
+def test_observation_scopes_split_by_time(spark):
+    from meteoloom.plans.snapshot import observation_scopes
+    ds = spark.createDataFrame([(5,), (6,)], "iot_id long")
+    plain = sorted(r.scope for r in observation_scopes(ds, "http://svc/v1.1").collect())
+    assert plain == ["http://svc/v1.1/Datastreams(5)/Observations", "http://svc/v1.1/Datastreams(6)/Observations"]
+    sliced = sorted(r.scope for r in observation_scopes(
+        ds, "http://svc/v1.1", [("2024-01-01T00:00:00Z", "2024-02-01T00:00:00Z"),
+                                ("2024-02-01T00:00:00Z", "2024-03-01T00:00:00Z")]).collect())
+    assert len(sliced) == 4
+    assert sliced[0] == ("http://svc/v1.1/Datastreams(5)/Observations?$filter=phenomenonTime+ge+"
+                         "2024-01-01T00%3A00%3A00Z+and+phenomenonTime+lt+2024-02-01T00%3A00%3A00Z")
