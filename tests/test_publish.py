@@ -163,3 +163,65 @@ def test_observation_scopes_split_by_time(spark):
     assert len(sliced) == 4
     assert sliced[0] == ("http://svc/v1.1/Datastreams(5)/Observations?$filter=phenomenonTime+ge+"
                          "2024-01-01T00%3A00%3A00Z+and+phenomenonTime+lt+2024-02-01T00%3A00%3A00Z")
+
+
+class _FakeResponse:
+    def __init__(self, status, headers, body):
+        self.status, self._headers, self._body = status, headers, body
+
+    def read(self):
+        return self._body
+
+    def getheaders(self):
+        return list(self._headers.items())
+
+
+class _FakeConnection:
+    """Stands in for an HTTP connection (made up for the test; nothing is
+    sent). Counts connections and requests; the first request on the second
+    connection finds the server gone, as an idle keep-alive connection would."""
+    opened = []
+
+    def __init__(self, netloc, timeout=None):
+        self.netloc, self.sent = netloc, []
+        _FakeConnection.opened.append(self)
+
+    def request(self, method, target, body=None, headers=None):
+        self.sent.append((method, target))
+        if len(_FakeConnection.opened) == 2 and len(self.sent) == 1 and method != "GET":
+            import http.client
+            raise http.client.RemoteDisconnected("closed while idle")
+        self._last = (method, target)
+
+    def getresponse(self):
+        method, target = self._last
+        if target.endswith("/old"):
+            return _FakeResponse(301, {"Location": "/v1.1/new"}, b"")
+        if method == "POST":
+            return _FakeResponse(201, {"Location": "http://svc/v1.1/Observations(5)"}, b"")
+        return _FakeResponse(200, {}, b'{"value": []}')
+
+    def close(self):
+        pass
+
+
+def test_connections_are_kept_alive(monkeypatch):
+    import http.client
+    import pytest
+    monkeypatch.setattr(http.client, "HTTPConnection", _FakeConnection)
+    _FakeConnection.opened = []
+    t = HttpTransport("http://svc/v1.1")
+    assert t.request("GET", "Things")[0] == 200
+    assert t.request("POST", "Datastreams(1)/Observations", "{}")[0] == 201
+    assert t.request("GET", "old")[0] == 200          # one redirect followed
+    assert len(_FakeConnection.opened) == 1 and len(_FakeConnection.opened[0].sent) == 4
+    # a stale connection is reopened for a PATCH, but a POST is never repeated
+    t._connection("http", "svc", fresh=True)
+    assert t.request("PATCH", "Observations(5)", "{}")[0] == 200
+    t._connection("http", "svc", fresh=True)
+    _FakeConnection.opened = _FakeConnection.opened[:1]
+    with pytest.raises(http.client.RemoteDisconnected):
+        t._connection("http", "svc", fresh=True)
+        t.request("POST", "Datastreams(1)/Observations", "{}")
+    import pickle
+    assert "_connections" not in pickle.loads(pickle.dumps(t)).__dict__
