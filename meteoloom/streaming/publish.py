@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meteoloom import paths
 from meteoloom.operators.reconcile import first_existing_observations
 from meteoloom.plans.publish import observation_requests, plan_current
 from meteoloom.sinks import observation_store as store
@@ -49,18 +50,12 @@ class PublishContext:
     blocked: list[str] | None = None
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def known_observations(spark: SparkSession, sta_observations: DataFrame, ledger: str) -> DataFrame:
     """One known observation per (Datastream, instant): the value this stream
     last sent if it sent one, else the service snapshot's first; the id is
     the snapshot's, or the one the service returned for our POST."""
     snapshot = first_existing_observations(sta_observations)
-    if not _exists(spark, ledger):
+    if not paths.exists(spark, ledger):
         return snapshot
     sent = (read_ledger(spark, ledger)
             .filter(F.col("error").isNull())
