@@ -110,3 +110,21 @@ def test_upsert_job_equals_latest_over_whole_log(spark, small_root):
     whole = store.with_obs_date(obs.latest_observations(Tables(spark, small_root).observation_log))
     assert stored.exceptAll(whole.select(*stored.columns)).count() == 0
     assert whole.select(*stored.columns).exceptAll(stored).count() == 0
+
+
+def test_station_buckets_rewrite_only_the_touched_bucket(spark, scratch):
+    import glob
+    path = f"{scratch}/bucketed-{os.getpid()}-{id(spark)}"
+    rows = [("toa5", f"S{i}", "Temp", t(i % 5), str(i), 1, 0, 0, i) for i in range(40)]
+    first = obs.latest_observations(log_rows(spark, rows))
+    store.upsert_observations(spark, first, path, station_buckets=4)
+    buckets = {p.split("station_bucket=")[1].split("/")[0] for p in glob.glob(f"{path}/*/*/station_bucket=*/")}
+    assert len(buckets) > 1
+    before = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/**/*.parquet", recursive=True)}
+    late = obs.latest_observations(log_rows(spark, [("toa5", "S3", "Temp", t(3), "late", 2, 0, 0, 1)]))
+    assert store.upsert_observations(spark, late, path, station_buckets=4) == 1
+    after = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/**/*.parquet", recursive=True)}
+    untouched = [f for f in before if f in after and after[f] == before[f]]
+    assert len(untouched) >= len(before) - 1
+    got = {(r.station_key, r.result) for r in store.read_store(spark, path).collect()}
+    assert ("S3", "late") in got and len(got) == 40
