@@ -159,3 +159,90 @@ def fetch_after_refresh(spark: SparkSession, requests: DataFrame, refresh: DataF
                              if f.name != "error"],
                       F.lit("refresh failed").alias("error")))
     return fetched.unionByName(failed.select(*fetched.columns))
+
+
+CHUNK_SCHEMA = ("uri string, byte_offset long, content_bytes binary, status int, content_length long, "
+                "last_modified timestamp, error string")
+# Bytes read past a chunk's end to finish its last line, at first.
+LINE_LOOKAHEAD = 64 * 1024
+
+
+def chunk_ranges(requests: DataFrame, max_bytes: int) -> DataFrame:
+    """Split each ``[range_start, range_end)`` of ``requests`` (``uri``,
+    ``range_start`` or null for 0, ``range_end``) into pieces of at most
+    ``max_bytes``: one row per piece with ``chunk_start``, ``chunk_end`` and
+    ``range_start``."""
+    start = F.coalesce(F.col("range_start"), F.lit(0)).cast("long")
+    n = F.greatest(F.ceil((F.col("range_end") - start) / F.lit(max_bytes)), F.lit(1)).cast("int")
+    pieces = requests.select("uri", start.alias("range_start"), F.col("range_end").cast("long").alias("range_end"),
+                             F.explode(F.sequence(F.lit(0), n - 1)).alias("i"))
+    chunk_start = F.col("range_start") + F.col("i") * F.lit(max_bytes)
+    return pieces.select("uri", "range_start", "range_end", chunk_start.alias("chunk_start"),
+                         F.least(chunk_start + F.lit(max_bytes), F.col("range_end")).alias("chunk_end"))
+
+
+def _owned_lines(transport, uri: str, range_start: int, chunk_start: int, chunk_end: int):
+    """The bytes of the lines that start inside ``[chunk_start, chunk_end)``,
+    read up to the newline ending the last of them. A line starts at
+    ``range_start`` and after every newline. Returns (offset of the first
+    owned line, bytes, status, total length, modified)."""
+    # Read from one byte early (except at the range start) to see whether a
+    # line starts exactly at chunk_start.
+    read_from = chunk_start if chunk_start == range_start else chunk_start - 1
+    need = chunk_end + LINE_LOOKAHEAD
+    while True:
+        status, body, total, modified = transport.fetch(uri, read_from, need)
+        if status not in (200, 206):
+            return chunk_start, b"", status, total, modified
+        at_eof = total is not None and read_from + len(body) >= total
+        if read_from == chunk_start:
+            first = 0
+        else:
+            nl = body.find(b"\n")
+            if nl < 0:
+                if at_eof or read_from + len(body) >= chunk_end:
+                    return chunk_start, b"", status, total, modified   # no line starts here
+                need += LINE_LOOKAHEAD * 4
+                continue
+            first = nl + 1
+        if read_from + first >= chunk_end:
+            return chunk_start, b"", status, total, modified
+        # The last owned line holds byte chunk_end - 1 and ends at the next newline.
+        nl = body.find(b"\n", max(chunk_end - 1 - read_from, first))
+        if nl >= 0:
+            return read_from + first, body[first:nl + 1], status, total, modified
+        if at_eof:
+            return read_from + first, body[first:], status, total, modified
+        need += LINE_LOOKAHEAD * 4
+
+
+def fetch_chunked(spark: SparkSession, requests: DataFrame, transport, max_bytes: int = 64 * 1024 * 1024,
+                  partitions: int = 16) -> DataFrame:
+    """Fetch byte ranges in line-aligned pieces of about ``max_bytes``: every
+    line of a range lands in exactly one piece (the one it starts in), so the
+    pieces read back together equal one read of the whole range, and no
+    single fetched body, nor the task that parses it, grows with the file.
+    One row per piece: ``uri``, ``byte_offset`` (of its first line),
+    ``content_bytes`` and the response fields."""
+    chunks = chunk_ranges(requests, max_bytes)
+
+    def run(batches):
+        for batch in batches:
+            rows = []
+            for uri, rs, cs, ce in zip(batch["uri"], batch["range_start"], batch["chunk_start"], batch["chunk_end"]):
+                try:
+                    off, body, status, total, modified = _owned_lines(transport, uri, int(rs), int(cs), int(ce))
+                    rows.append((uri, off, body, status, total, modified,
+                                 None if status in (200, 206) else f"status {status}"))
+                except (OSError, ValueError) as exc:
+                    rows.append((uri, int(cs), None, None, None, None, f"{type(exc).__name__}: {exc}"))
+            out = pd.DataFrame(rows, columns=["uri", "byte_offset", "content_bytes", "status", "content_length",
+                                              "last_modified", "error"])
+            out["status"] = pd.array(out["status"], dtype="Int32")
+            out["content_length"] = pd.array(out["content_length"], dtype="Int64")
+            out["last_modified"] = pd.to_datetime(out["last_modified"], utc=True)
+            yield out
+
+    fetched = chunks.repartition(partitions, "uri", "chunk_start").mapInPandas(run, CHUNK_SCHEMA)
+    return _materialize(spark, fetched, "fetched-chunks").filter(
+        F.col("error").isNotNull() | (F.length("content_bytes") > 0))
