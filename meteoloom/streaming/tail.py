@@ -48,7 +48,7 @@ def last_line_end(transport, uri: str, cursor: int, length: int) -> int:
     window = TAIL_WINDOW
     while True:
         start = max(cursor, length - window)
-        status, body, _, _ = transport.fetch(uri, start or None)
+        status, body, _, _ = transport.fetch(uri, start or None, length)
         if status not in (200, 206):
             return cursor
         body = body[:length - start]
@@ -100,7 +100,7 @@ class GrowingFilesReader(DataSourceStreamReader):
 
     def read(self, partition: FileRange):
         transport = _transport(self.options)
-        status, body, _, _ = transport.fetch(partition.uri, partition.start or None)
+        status, body, _, _ = transport.fetch(partition.uri, partition.start or None, partition.end)
         if status not in (200, 206):
             return
         data = body[:partition.end - partition.start]
