@@ -11,9 +11,10 @@ Layout:
 * ``sources``   - readers that turn stored tables and fetched bodies into rows
 * ``functions`` - column expressions shared by many jobs (time, text, results)
 * ``operators`` - DataFrame-in, DataFrame-out transformations
-* ``sinks``     - partitioned Parquet, JDBC and service writers
+* ``sinks``     - the partitioned observation store, file cursors and service delivery
 * ``plans``     - whole jobs composed from the operators
-* ``streaming`` - Structured Streaming versions of ingest and publish
+* ``streaming`` - Structured Streaming ingest, publish and growing-file tailing
+* ``transport`` - HTTP and file clients used on the executors
 """
 
 __all__ = ["__version__"]
