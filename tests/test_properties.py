@@ -91,3 +91,41 @@ def test_second_publish_is_all_reused(spark):
     again = publish.plan_publication(t.observation_log, t.channel_headers, t.sta_entities, service, t.vocab_triples)
     outcomes = {r.outcome for r in again.select("outcome").distinct().collect()}
     assert outcomes <= {"reused", "unavailable"}
+
+
+def test_second_entity_publish_sends_nothing(spark):
+    from meteoloom.operators import entities as ent
+    from meteoloom.operators import reconcile as rec
+    t = Tables(spark, frames.data_dir("sf0.001"))
+    things = ent.build_things(t.weather_stations)
+    datastreams = ent.build_datastreams(t.channel_headers, t.vocab_triples, t.sta_entities)
+    thing_plan = rec.reconcile_things(things, t.sta_entities)
+    ds_plan = rec.reconcile_datastreams(datastreams, thing_plan, t.sta_entities)
+    assert thing_plan.filter(F.col("outcome") != "reuse").count() + ds_plan.filter(F.col("outcome") != "reuse").count() > 0
+
+    # The service after the first publication: created entities exist with
+    # new ids, updated ones carry the wanted attributes.
+    new_id = F.abs(F.xxhash64("provider", "station_key", "name")) + F.lit(10 ** 15)
+    thing_ids = thing_plan.select("provider", "station_key",
+                                  F.coalesce("iot_id", new_id).alias("thing_id"), F.col("iot_id").alias("old_id"))
+    thing_rows = (things.join(thing_ids, ["provider", "station_key"])
+                  .select(F.col("thing_id").alias("iot_id"), F.lit("Thing").alias("entity_type"),
+                          F.lit(None).cast("long").alias("parent_iot_id"), "name", "description",
+                          F.to_json(F.struct(F.parse_json("properties").alias("properties"))).alias("body")))
+    unit = F.struct(F.col("unit_name").alias("name"), F.col("unit_symbol").alias("symbol"),
+                    F.col("unit_definition").alias("definition"))
+    ds_ids = ds_plan.select("provider", "station_key", "name", F.coalesce("iot_id", new_id).alias("ds_id"))
+    ds_rows = (datastreams.join(ds_ids, ["provider", "station_key", "name"])
+               .join(thing_ids, ["provider", "station_key"])
+               .select(F.col("ds_id").alias("iot_id"), F.lit("Datastream").alias("entity_type"),
+                       F.col("thing_id").alias("parent_iot_id"), "name", "description",
+                       F.to_json(F.struct(F.col("observation_type").alias("observationType"),
+                                          unit.alias("unitOfMeasurement"))).alias("body")))
+    replaced = thing_rows.select("iot_id").unionByName(ds_rows.select("iot_id"))
+    service = (t.sta_entities.join(replaced, "iot_id", "left_anti")
+               .select("iot_id", "entity_type", "parent_iot_id", "name", "description", "body")
+               .unionByName(thing_rows).unionByName(ds_rows))
+    again_things = rec.reconcile_things(things, service)
+    again_ds = rec.reconcile_datastreams(datastreams, again_things, service)
+    outcomes = {r.outcome for r in again_things.unionByName(again_ds.drop("thing_iot_id")).collect()}
+    assert outcomes == {"reuse"}
