@@ -129,3 +129,45 @@ def test_second_entity_publish_sends_nothing(spark):
     again_ds = rec.reconcile_datastreams(datastreams, again_things, service)
     outcomes = {r.outcome for r in again_things.unionByName(again_ds.drop("thing_iot_id")).collect()}
     assert outcomes == {"reuse"}
+
+
+def test_second_publish_of_sensors_properties_and_locations_sends_nothing(spark):
+    from meteoloom.operators import entities as ent
+    from meteoloom.operators import reconcile as rec
+    t = Tables(spark, frames.data_dir("odd"))
+    sensors = ent.build_sensors(t.channel_headers, t.weather_stations)
+    props = ent.build_observed_properties(t.channel_headers, t.vocab_triples)
+    things = ent.build_things(t.weather_stations)
+    locations = ent.build_locations(t.weather_stations).rows
+    new_id = F.abs(F.xxhash64(F.lit("x"), "name")) + F.lit(10 ** 15)
+    s_plan = rec.reconcile_sensors(sensors, t.sta_entities)
+    p_plan = rec.reconcile_observed_properties(props, t.sta_entities)
+    sensor_rows = s_plan.select(F.coalesce("iot_id", new_id).alias("iot_id"), F.lit("Sensor").alias("entity_type"),
+                                F.lit(None).cast("long").alias("parent_iot_id"), "name", "description",
+                                F.to_json(F.struct(F.col("encoding_type").alias("encodingType"), "metadata")).alias("body"))
+    prop_rows = p_plan.select(F.coalesce("iot_id", new_id).alias("iot_id"), F.lit("ObservedProperty").alias("entity_type"),
+                              F.lit(None).cast("long").alias("parent_iot_id"), "name", "description",
+                              F.to_json(F.struct("definition")).alias("body"))
+    # New Locations go under the station's existing Thing (stations whose
+    # Thing is still missing keep planning a create, as they should).
+    l_plan = rec.reconcile_locations(locations, things, t.sta_entities)
+    thing_ids = (t.sta_entities.filter(F.col("entity_type") == "Thing")
+                 .groupBy("name", "description").agg(F.min("iot_id").alias("thing_id")))
+    loc_rows = (locations.join(l_plan.filter(F.col("outcome") == "create"), ["provider", "station_key"])
+                .join(things.select("provider", "station_key", F.col("name").alias("tn"), F.col("description").alias("td")),
+                      ["provider", "station_key"])
+                .join(thing_ids, (F.col("tn") == thing_ids["name"]) & (F.col("td") == thing_ids["description"]))
+                .select((F.abs(F.xxhash64("provider", "station_key")) + F.lit(2 * 10 ** 15)).alias("iot_id"),
+                        F.lit("Location").alias("entity_type"), F.col("thing_id").alias("parent_iot_id"),
+                        locations["name"], locations["description"],
+                        F.to_json(F.struct(F.col("encoding_type").alias("encodingType"), "location")).alias("body")))
+    replaced = sensor_rows.select("iot_id").unionByName(prop_rows.select("iot_id"))
+    service = (t.sta_entities.join(replaced, "iot_id", "left_anti")
+               .select("iot_id", "entity_type", "parent_iot_id", "name", "description", "body")
+               .unionByName(sensor_rows).unionByName(prop_rows).unionByName(loc_rows))
+    assert {r.outcome for r in rec.reconcile_sensors(sensors, service).select("outcome").distinct().collect()} == {"reuse"}
+    assert {r.outcome for r in rec.reconcile_observed_properties(props, service)
+            .select("outcome").distinct().collect()} == {"reuse"}
+    placed = loc_rows.select("parent_iot_id").distinct().count()
+    again = rec.reconcile_locations(locations, things, service)
+    assert again.filter(F.col("outcome") == "create").count() == l_plan.filter(F.col("outcome") == "create").count() - placed
