@@ -19,6 +19,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -63,18 +64,44 @@ class Merger:
     def _merge(self, part: str) -> list[int]:
         own = list(part)
         own[-1] += self.end
-        while len(own) > 1:
-            rank, pair = min((self.ranks.get(pair, len(self.ranks)), pair) for pair in zip(own, own[1:]))
-            if rank == len(self.ranks):
-                break
-            joined, k = [], 0
-            while k < len(own):
-                both = k + 1 < len(own) and (own[k], own[k + 1]) == pair
-                joined.append(own[k] + own[k + 1] if both else own[k])
-                k += 1 + both
-            own = joined
+        if len(own) > 200:
+            own = self._merge_long(own)
+        rank, none = self.ranks.get, len(self.ranks)
+        ranks = [rank(pair, none) for pair in zip(own, own[1:])]
+        while ranks and (low := min(ranks)) < none:
+            k = ranks.index(low)
+            own[k:k + 2] = [own[k] + own[k + 1]]
+            del ranks[k]
+            if k:
+                ranks[k - 1] = rank((own[k - 1], own[k]), none)
+            if k < len(ranks):
+                ranks[k] = rank((own[k], own[k + 1]), none)
         return [self.ids[symbol] for symbol in own if symbol in self.ids]
 
+    def _merge_long(self, own: list[str]) -> list[str]:
+        """The same merges in the same order, from a heap: for words so long
+        that looking through all pairs each time would take too long."""
+        after, before = [*range(1, len(own)), -1], [*range(-1, len(own) - 1)]
+
+        def pair(k: int) -> list[tuple[int, int, str, str]]:
+            if k < 0 or after[k] < 0 or (found := self.ranks.get((own[k], own[after[k]]))) is None:
+                return []
+            return [(found, k, own[k], own[after[k]])]
+        waiting = [entry for k in range(len(own)) for entry in pair(k)]
+        heapify(waiting)
+        while waiting:
+            _, k, left, right = heappop(waiting)
+            gone = after[k]
+            if own[k] != left or gone < 0 or own[gone] != right:
+                continue
+            own[k], own[gone], after[k] = left + right, "", after[gone]
+            if after[k] >= 0:
+                before[after[k]] = k
+            after[gone] = -1
+            for entry in (*pair(before[k]), *pair(k)):
+                heappush(waiting, entry)
+        return [symbol for symbol in own if symbol]
+
     def _encode_part(self, text: str) -> tuple[int, ...]:
         parts = self.split(self.normalise(text)) if text else []
         return tuple(number for part, _ in parts for number in self._merge(part))
