@@ -54,14 +54,14 @@ class Merger:
         self.marked = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         rules = Tokenizer.from_str(content)
         self.normalise, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
-        self.encode_part = lru_cache(200_000)(self._encode_part)
+        self.merge = lru_cache(400_000)(self._merge)
 
     def tokens(self) -> list[str]:
         """The vocabulary's strings by id."""
         names = {number: name for name, number in (self.ids | self.special).items()}
         return [names.get(number, "") for number in range(max(names) + 1)]
 
-    def _merge(self, part: str) -> list[int]:
+    def _merge(self, part: str) -> tuple[int, ...]:
         own = list(part)
         own[-1] += self.end
         if len(own) > 200:
@@ -76,7 +76,7 @@ class Merger:
                 ranks[k - 1] = rank((own[k - 1], own[k]), none)
             if k < len(ranks):
                 ranks[k] = rank((own[k], own[k + 1]), none)
-        return [self.ids[symbol] for symbol in own if symbol in self.ids]
+        return tuple(self.ids[symbol] for symbol in own if symbol in self.ids)
 
     def _merge_long(self, own: list[str]) -> list[str]:
         """The same merges in the same order, from a heap: for words so long
@@ -102,17 +102,31 @@ class Merger:
                 heappush(waiting, entry)
         return [symbol for symbol in own if symbol]
 
-    def _encode_part(self, text: str) -> tuple[int, ...]:
-        parts = self.split(self.normalise(text)) if text else []
-        return tuple(number for part, _ in parts for number in self._merge(part))
+    def _encode_plain(self, text: str) -> list[int]:
+        return [number for part, _ in self.split(self.normalise(text)) for number in self.merge(part)] if text else []
+
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word. Words are split in one go, set apart by
+        spaces; those that hold white space or special tokens come alone."""
+        out: list[list[int]] = [[] for _ in words]
+        alone = [self.marked.search(word) is not None or len(word.split()) != 1 for word in words]
+        plain = [k for k, odd in enumerate(alone) if not odd]
+        for k in (k for k, odd in enumerate(alone) if odd):
+            out[k] = self.encode(words[k])
+        normal = self.normalise(" ".join(words[k] for k in plain)) if plain else ""
+        gaps = np.flatnonzero(np.frombuffer(normal.encode("utf-32-le"), np.uint32) == 32)
+        parts = self.split(normal) if normal else []
+        for (part, _), k in zip(parts, np.searchsorted(gaps, [start for _, (start, _) in parts]).tolist(), strict=True):
+            out[plain[k]] += self.merge(part)
+        return out
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text; the strings of special tokens in it are theirs."""
         out, at = [], 0
         for found in self.marked.finditer(text):
-            out += [*self.encode_part(text[at:found.start()]), self.special[found[0]]]
+            out += [*self._encode_plain(text[at:found.start()]), self.special[found[0]]]
             at = found.end()
-        return [*out, *self.encode_part(text[at:])]
+        return [*out, *self._encode_plain(text[at:])]
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,8 +160,7 @@ class Encoder:
         number = self.lexicon.find(words.data, words.start, words.end)
         unseen = np.flatnonzero(number < 0)
         text = words.data.tobytes()
-        merged = [self.merger.encode(text[a:b].decode("utf-8", "surrogatepass"))
-                  for a, b in zip(words.start[unseen], words.end[unseen], strict=True)]
+        merged = self.merger.encode_words([text[a:b].decode() for a, b in zip(words.start[unseen], words.end[unseen], strict=True)])
         size = self.bounds[number + 1] - self.bounds[number]
         size[unseen] = [len(own) for own in merged]
         begin = np.append(0, np.cumsum(size))
@@ -169,7 +182,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", into: str = "ids
     content = Path(tokenizer).read_text(encoding="utf-8")
     merger = Merger(content)
     words = frequent_words(docs.select(F.col(text).alias("text")), most)
-    merged = [merger.encode(word.decode("utf-8", "surrogatepass")) for word in words]
+    merged = merger.encode_words([word.decode() for word in words])
     name = f"lexicon-{uuid.uuid4().hex}"
     path = Path(tempfile.mkdtemp(prefix="lexicon-")) / name
     compile_lexicon(words, path)
