@@ -30,7 +30,7 @@ ROUNDS = 8
 WINDOW = 64  # words that training looks at together
 END = 0  # the hash that stands for the end of a text; no word has it
 END_SYMBOL = CLASSES
-PRIOR = 20.0  # strength of the overall word distribution in each state's
+PRIOR = 20.0  # words' worth of the overall distribution in each state's
 
 
 @dataclass
@@ -82,7 +82,7 @@ def _read_vocabulary(counts: DataFrame) -> tuple[Vocabulary, np.ndarray, int, in
            .toArrow().to_pandas())
     hashes = top["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    symbol_count = np.zeros(CLASSES + 1 + FREQUENT)
+    symbol_count = np.zeros(CLASSES + 1 + len(top))
     numbers = END_SYMBOL + 1 + np.arange(len(top))
     symbol_count[numbers] = top["n"]
     kinds = np.zeros(CLASSES)
@@ -181,7 +181,14 @@ def first_model(symbol_count: np.ndarray, states: int, seed: int = 7) -> Model:
 
 
 def _overall(symbol_count: np.ndarray) -> np.ndarray:
-    return (symbol_count + 0.5) / (symbol_count + 0.5).sum()
+    """The share of each symbol; classes keep a little for words not seen yet."""
+    counts = symbol_count + _unseen(len(symbol_count))
+    return counts / counts.sum()
+
+
+def _unseen(symbols: int) -> np.ndarray:
+    """Half a count for each class, for words that training did not see."""
+    return np.where(np.arange(symbols) <= END_SYMBOL, 0.5, 0.0)
 
 
 def next_model(sums: dict[int, np.ndarray], symbol_count: np.ndarray, states: int) -> Model:
@@ -190,7 +197,8 @@ def next_model(sums: dict[int, np.ndarray], symbol_count: np.ndarray, states: in
     for symbol, row in sums.items():
         if symbol >= 0:
             emitted[symbol] = row
-    emit = emitted + PRIOR * _overall(symbol_count)[:, None]
+    emit = (emitted + PRIOR * _overall(symbol_count)[:, None]
+            + _unseen(len(emitted))[:, None] * emitted.sum(0) / max(1.0, emitted.sum()))
     move = np.stack([sums[-1 - k] for k in range(states)]) + 0.1
     start = np.stack([sums[-101], sums[-102]]) + 0.1
     return Model((start / start.sum(1, keepdims=True)).astype(np.float32), move / move.sum(1, keepdims=True),
