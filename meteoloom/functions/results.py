@@ -30,8 +30,10 @@ def leading_number(text: Column) -> Column:
 
 
 def truncated_integer(text: Column) -> Column:
-    """The leading number truncated toward zero, as a long."""
-    return leading_number(text).try_cast("long")
+    """The leading number truncated toward zero, as a long; null beyond a
+    long's range. Every digit counts, so this does not go through a double."""
+    token = F.regexp_extract(F.trim(text), _LEADING_NUMBER, 0)
+    return F.when(token != "", token.try_cast("decimal(38,10)").try_cast("long"))
 
 
 def json_string(text: Column) -> Column:
@@ -39,19 +41,25 @@ def json_string(text: Column) -> Column:
     return F.to_json(text.cast("variant"))
 
 
-def result_json(value: Column, observation_type: Column) -> Column:
-    """Published result as JSON text.
+def result_json(value: Column, observation_type: Column, coerced: bool = False) -> Column:
+    """Published result as JSON text, ``null`` for missing values.
 
-    A number when the observation type is a measurement (integer for a count)
-    and the text starts with a number; the literal ``null`` for missing
-    values; otherwise a JSON string.
+    For measurements and counts (truncated to an integer), text that is a
+    number as a whole becomes a JSON number, and any other text a JSON string,
+    so nothing is altered on its way. With ``coerced`` they take the text's
+    leading number, or ``null`` if it has none. A number too large for its type
+    is no number here. Other types are always strings.
     """
-    num = leading_number(value)
+    number, count = leading_number(value), truncated_integer(value)
     is_measure = observation_type == F.lit(profiles.OM_MEASUREMENT)
     is_count = observation_type == F.lit(profiles.OM_COUNT)
+    usable = F.abs(number) < float("inf")
+    if not coerced:
+        usable = usable & F.trim(value).rlike(_LEADING_NUMBER + "$")
     return (F.when(value.isNull(), F.lit("null"))
-            .when(is_measure & num.isNotNull(), num.cast("string"))
-            .when(is_count & num.isNotNull(), num.cast("long").cast("string"))
+            .when(is_measure & usable, number.cast("string"))
+            .when(is_count & usable & count.isNotNull(), count.cast("string"))
+            .when((is_measure | is_count) & F.lit(coerced), F.lit("null"))
             .otherwise(json_string(value)))
 
 

@@ -246,9 +246,9 @@ def reconcile_locations(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- publication
 
-def _plan(t: Tables, interval=None, allowed=None, blocked=None) -> DataFrame:
+def _plan(t: Tables, interval=None, allowed=None, blocked=None, coerced: bool = False) -> DataFrame:
     return pub.plan_publication(t.observation_log, t.channel_headers, t.sta_entities, t.sta_observations,
-                                t.vocab_triples, interval, allowed, blocked)
+                                t.vocab_triples, interval, allowed, blocked, coerced)
 
 
 def route_observations(spark: SparkSession, root: str) -> DataFrame:
@@ -299,12 +299,12 @@ def sync_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def build_observations(spark: SparkSession, root: str) -> DataFrame:
     """Service observation bodies of every routed current reading."""
-    return pub.build_observations(_plan(_tables(spark, root)))
+    return pub.build_observations(_plan(_tables(spark, root), coerced=True))
 
 
 def reconcile_observations(spark: SparkSession, root: str) -> DataFrame:
     """created / updated / reused per Datastream and instant."""
-    plan = _plan(_tables(spark, root)).filter(F.col("outcome") != "unavailable")
+    plan = _plan(_tables(spark, root), coerced=True).filter(F.col("outcome") != "unavailable")
     return plan.select("datastream_iot_id", "phenomenon_time", "outcome", "existing_iot_id")
 
 

@@ -57,7 +57,7 @@ routed AS (
   LEFT JOIN link l ON l.provider = c.provider AND l.station_key = c.station_key AND l.channel = b.channel
   LEFT JOIN units u ON u.provider = c.provider AND u.channel = b.channel),
 num AS (
-  SELECT *, TRY_CAST(nullif(regexp_extract(trim(value), '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?', 0), '') AS DOUBLE) AS n
+  SELECT *, TRY_CAST(nullif(regexp_extract(trim(value), '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$', 0), '') AS DOUBLE) AS n
   FROM routed),
 rj AS (
   SELECT *,

@@ -38,8 +38,8 @@ def logger_documents(docs: DataFrame, providers=(profiles.TOA5, profiles.ARCHIVE
     lines = body_lines(F.col("content"))
     return (docs.filter(F.col("provider").isin(*providers))
             .select(*DOC, "content", lines.alias("lines"))
-            .withColumn("whole", first_cell(F.element_at("lines", 1)) == "TOA5")
-            .withColumn("tabbed", F.coalesce(is_tab_delimited(F.element_at("lines", 1)), F.lit(False))))
+            .withColumn("whole", F.coalesce(first_cell(F.try_element_at("lines", F.lit(1))) == "TOA5", F.lit(False)))
+            .withColumn("tabbed", F.coalesce(is_tab_delimited(F.try_element_at("lines", F.lit(1))), F.lit(False))))
 
 
 def _header(n: int):
@@ -65,7 +65,7 @@ def data_lines(ldocs: DataFrame) -> DataFrame:
     cells = delimited_cells(F.col("line"), F.col("tabbed"))
     return (data.withColumn("line_no", (F.col("idx") + 1).cast("long"))
             .withColumn("all_cells", cells)
-            .withColumn("local_time", F.element_at("all_cells", 1))
+            .withColumn("local_time", F.try_element_at("all_cells", F.lit(1)))
             .withColumn("cells", F.slice("all_cells", 2, F.greatest(F.size("all_cells") - 1, F.lit(0))))
             .drop("idx", "line", "all_cells"))
 

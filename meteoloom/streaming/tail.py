@@ -101,8 +101,10 @@ class GrowingFilesReader(DataSourceStreamReader):
     def read(self, partition: FileRange):
         transport = _transport(self.options)
         status, body, _, _ = transport.fetch(partition.uri, partition.start or None, partition.end)
-        if status not in (200, 206):
-            return
+        if status not in (200, 206):  # fail the batch: its bytes would otherwise count as read
+            raise OSError(f"reading {partition.uri} from byte {partition.start} gave status {status}")
+        if status == 200:  # the host ignored the range and sent the whole file
+            body = body[partition.start:]
         data = body[:partition.end - partition.start]
         pos = 0
         while pos < len(data):
