@@ -9,7 +9,7 @@ and the exact weighted Jaccard similarity decides.
 Equal texts count as one. Within a band's group each text is compared with the
 group's centre, the text that agrees most with all others, so the work grows
 with a group's size and not with its square. Texts unlike the centre get
-another centre in the next round. Linked texts form classes.
+another centre in the next round, until none is left. Linked texts form classes.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from meteoloom.llm.words import mix, pieces, shingles, split_words
 BANDS, DRAWS = 10, 3  # draws in each band
 SIMILAR = 0.8
 FREQUENT = 32_768  # words with a frequency of their own; rarer ones take the last one's
-ROUNDS = 3
+WHOLE_ROUNDS = 3  # rounds before groups are parted further
 _TABLE = 1 << 14
 
 _draw = np.random.default_rng(31)
@@ -110,12 +110,15 @@ def sample(shingle: np.ndarray, weight: np.ndarray, first: np.ndarray) -> np.nda
 
 
 def similarity(left: tuple, right: tuple, row: int) -> float:
-    """The weighted Jaccard similarity of the texts at ``row`` of two lists."""
+    """The Jaccard similarity of the texts at ``row`` of two lists: weighted,
+    or plain where that is higher, since a few replaced words are often rare
+    ones that weigh more than the text around them."""
     (a, v, i), (b, w, j) = left, right
     a, v, b, w = a[i[row]:i[row + 1]], v[i[row]:i[row + 1]], b[j[row]:j[row + 1]], w[j[row]:j[row + 1]]
     _, p, q = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     shared = float(np.minimum(v[p], w[q]).sum())
-    return shared / max(1e-9, float(v.sum()) + float(w.sum()) - shared)
+    weighted = shared / max(1e-9, float(v.sum()) + float(w.sum()) - shared)
+    return max(weighted, len(p) / max(1, len(a) + len(b) - len(p)))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -133,8 +136,15 @@ def components(links: DataFrame) -> DataFrame:
             return label
 
 
-def _links(groups: DataFrame, texts: DataFrame, hashes: np.ndarray, weights: np.ndarray, threshold: float, rounds: int) -> DataFrame:
-    """Pairs of similar texts, found in the bands' groups (band, mark, node)."""
+def _links(groups: DataFrame, sketches: DataFrame, texts: DataFrame, hashes: np.ndarray, weights: np.ndarray, threshold: float) -> DataFrame:
+    """Pairs of similar texts, found in the bands' groups (band, mark, node).
+
+    In each round every group gets a centre among its texts that are still
+    open, those unlike all centres so far. Texts like an earlier centre stay to
+    be compared while an open text is near enough to that centre to be like
+    them too: by the triangle inequality, that takes 2 * threshold - 1. A group
+    that outlasts :data:`WHOLE_ROUNDS` holds texts with little in common, and
+    each further round parts it by one more band, until no group is left."""
     sent = texts.sparkSession.sparkContext.broadcast((hashes, weights))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,25 +153,37 @@ def _links(groups: DataFrame, texts: DataFrame, hashes: np.ndarray, weights: np.
             near = [similarity(left, right, row) for row in range(piece.num_rows)]
             yield pa.RecordBatch.from_arrays([piece.column("centre"), piece.column("node"), pa.array(near, pa.float64())],
                                              ["centre", "node", "near"])
-    found = []
-    for _ in range(rounds):
-        sizes = groups.groupBy("band", "mark").agg(F.count("*").alias("size")).where("size > 1")
-        groups = groups.join(sizes, ["band", "mark"])
+    found, done = [], 0
+    groups = groups.select("band", "mark", "node", F.lit(True).alias("open"), F.lit(False).alias("edge"))
+    while True:
+        if done >= WHOLE_ROUNDS:
+            further = F.get("bands", (F.col("band") + done - WHOLE_ROUNDS + 1) % BANDS)
+            groups = (groups.join(sketches.select("node", "bands").dropDuplicates(["node"]), "node")
+                      .withColumn("mark", F.xxhash64("mark", further)).drop("bands"))
+        sizes = (groups.groupBy("band", "mark").agg(F.count("*").alias("size"), F.bool_or("open").alias("any_open"),
+                                                    F.bool_or(F.col("open") & F.col("edge")).alias("any_edge"))
+                 .where("size > 1 and any_open"))
+        groups = groups.join(sizes, ["band", "mark"]).where("open or any_edge").drop("any_open", "any_edge")
         weight = groups.groupBy("node").agg(F.sum("size").alias("weight"))
-        centre = F.max_by("node", F.struct("weight", "node")).alias("centre")
+        centre = F.max_by("node", F.struct("open", "weight", "node")).alias("centre")
         centres = groups.join(weight, "node").groupBy("band", "mark").agg(centre)
         groups = groups.drop("size").join(centres, ["band", "mark"]).where("node <> centre").checkpoint()
+        if groups.isEmpty():
+            break
         pairs = groups.select("centre", "node").distinct()
         compared = (pairs.join(texts, "node").join(texts.toDF("centre", "centre_text"), "centre")
                     .select("centre", "node", "text", "centre_text")
                     .mapInArrow(compare, "centre binary, node binary, near double").checkpoint())
-        links = compared.where(F.col("near") >= threshold).select("centre", "node")
-        found.append(links)
-        groups = groups.join(links, ["centre", "node"], "left_anti").drop("centre")
-    return reduce(DataFrame.union, found).toDF("a", "b")
+        found.append(compared.where(F.col("near") >= threshold).select("centre", "node"))
+        groups = groups.join(compared, ["centre", "node"]).select(
+            "band", "mark", "node", (F.col("open") & (F.col("near") < threshold)).alias("open"),
+            (F.col("edge") | (F.col("near") >= 2 * threshold - 1)).alias("edge"))
+        done += 1
+    nothing = groups.select("centre", "node")
+    return reduce(DataFrame.union, found, nothing).distinct().toDF("a", "b")
 
 
-def find_classes(docs: DataFrame, doc: str = "doc_id", text: str = "text", threshold: float = SIMILAR, rounds: int = ROUNDS) -> DataFrame:
+def find_classes(docs: DataFrame, doc: str = "doc_id", text: str = "text", threshold: float = SIMILAR) -> DataFrame:
     """The near-duplicate class of each row: doc_id, class_id, class_size.
 
     ``class_id`` is the smallest id in the class. Equal texts, empty ones
@@ -190,7 +212,7 @@ def find_classes(docs: DataFrame, doc: str = "doc_id", text: str = "text", thres
     wanted = groups.select("node").distinct()
     first = sketches.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(wanted, "node", "left_semi")
     texts = stored(rows.join(first, "doc_id").select("node", "text").dropDuplicates(["node"]), "candidates")
-    classes = components(_links(groups, texts, hashes, weights, threshold, rounds))
+    classes = components(_links(groups, sketches, texts, hashes, weights, threshold))
     placed = (sketches.select("doc_id", "node").distinct().join(classes, "node", "left")
               .select("doc_id", F.coalesce("class", "node").alias("class")))
     totals = placed.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))

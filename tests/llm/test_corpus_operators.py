@@ -138,6 +138,18 @@ def test_near_duplicates(spark, odd):
     assert near_duplicates.find_classes(rows.limit(0)).count() == 0
 
 
+def test_a_chain_of_small_edits_is_one_class(spark):
+    """Neighbours are alike, the ends are not, and a third of all rows share a passage with little else in common."""
+    words, chain = prose(200).split(), []
+    for step in range(16):
+        words[step * 12] = f"edit{step}"
+        chain.append((step, " ".join(words)))
+    passage = prose(60)
+    others = [(100 + k, f"{prose(60)} {passage}") for k in range(8)]
+    got = {r.doc_id: r.class_id for r in near_duplicates.find_classes(spark.createDataFrame(chain + others, "doc_id bigint, text string")).collect()}
+    assert got == {i: 0 if i < 100 else i for i, _ in chain + others}
+
+
 def test_transducer_finds_its_words_alone(tmp_path):
     words = sorted({prose(1, "de").encode() for _ in range(3_000)})
     transducer.compile_lexicon(words, tmp_path / "lexicon")
