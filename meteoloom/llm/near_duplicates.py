@@ -28,7 +28,7 @@ from meteoloom.llm.words import mix, pieces, shingles, split_words
 BANDS, DRAWS = 10, 3  # draws in each band
 SIMILAR = 0.8
 FREQUENT = 32_768  # words with a frequency of their own; rarer ones take the last one's
-WHOLE_ROUNDS = 3  # rounds before groups are parted further
+WHOLE_ROUNDS = 1  # rounds before groups are parted further
 _TABLE = 1 << 14
 
 _draw = np.random.default_rng(31)
@@ -139,11 +139,8 @@ def components(links: DataFrame) -> DataFrame:
 def _links(groups: DataFrame, sketches: DataFrame, texts: DataFrame, hashes: np.ndarray, weights: np.ndarray, threshold: float) -> DataFrame:
     """Pairs of similar texts, found in the bands' groups (band, mark, node).
 
-    In each round every group gets a centre among its texts that are still
-    open, those unlike all centres so far. Texts like an earlier centre stay to
-    be compared while an open text is near enough to that centre to be like
-    them too: by the triangle inequality, that takes 2 * threshold - 1. A group
-    that outlasts :data:`WHOLE_ROUNDS` holds texts with little in common, and
+    In each round every group gets a centre, and texts like it leave. What
+    outlasts :data:`WHOLE_ROUNDS` has less in common, such as one passage, and
     each further round parts it by one more band, until no group is left."""
     sent = texts.sparkSession.sparkContext.broadcast((hashes, weights))
 
@@ -154,18 +151,15 @@ def _links(groups: DataFrame, sketches: DataFrame, texts: DataFrame, hashes: np.
             yield pa.RecordBatch.from_arrays([piece.column("centre"), piece.column("node"), pa.array(near, pa.float64())],
                                              ["centre", "node", "near"])
     found, done = [], 0
-    groups = groups.select("band", "mark", "node", F.lit(True).alias("open"), F.lit(False).alias("edge"))
     while True:
         if done >= WHOLE_ROUNDS:
             further = F.get("bands", (F.col("band") + done - WHOLE_ROUNDS + 1) % BANDS)
             groups = (groups.join(sketches.select("node", "bands").dropDuplicates(["node"]), "node")
                       .withColumn("mark", F.xxhash64("mark", further)).drop("bands"))
-        sizes = (groups.groupBy("band", "mark").agg(F.count("*").alias("size"), F.bool_or("open").alias("any_open"),
-                                                    F.bool_or(F.col("open") & F.col("edge")).alias("any_edge"))
-                 .where("size > 1 and any_open"))
-        groups = groups.join(sizes, ["band", "mark"]).where("open or any_edge").drop("any_open", "any_edge")
+        sizes = groups.groupBy("band", "mark").agg(F.count("*").alias("size")).where("size > 1")
+        groups = groups.join(sizes, ["band", "mark"])
         weight = groups.groupBy("node").agg(F.sum("size").alias("weight"))
-        centre = F.max_by("node", F.struct("open", "weight", "node")).alias("centre")
+        centre = F.max_by("node", F.struct("weight", "node")).alias("centre")
         centres = groups.join(weight, "node").groupBy("band", "mark").agg(centre)
         groups = groups.drop("size").join(centres, ["band", "mark"]).where("node <> centre").checkpoint()
         if groups.isEmpty():
@@ -174,10 +168,9 @@ def _links(groups: DataFrame, sketches: DataFrame, texts: DataFrame, hashes: np.
         compared = (pairs.join(texts, "node").join(texts.toDF("centre", "centre_text"), "centre")
                     .select("centre", "node", "text", "centre_text")
                     .mapInArrow(compare, "centre binary, node binary, near double").checkpoint())
-        found.append(compared.where(F.col("near") >= threshold).select("centre", "node"))
-        groups = groups.join(compared, ["centre", "node"]).select(
-            "band", "mark", "node", (F.col("open") & (F.col("near") < threshold)).alias("open"),
-            (F.col("edge") | (F.col("near") >= 2 * threshold - 1)).alias("edge"))
+        links = compared.where(F.col("near") >= threshold).select("centre", "node")
+        found.append(links)
+        groups = groups.join(links, ["centre", "node"], "left_anti").drop("centre")
         done += 1
     nothing = groups.select("centre", "node")
     return reduce(DataFrame.union, found, nothing).distinct().toDF("a", "b")
