@@ -29,6 +29,25 @@ class Kind:
     context: str
     sure: float
     needs: str = ""  # a text without this string has no match
+    whole: str = ""  # the whole match, where ``pattern`` finds only its first characters
+
+
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def _iban() -> str:
+    """An account number at the start of a text, as long as its country's are.
+    With a country code that is not listed, it takes in all that follows."""
+    def after(codes: str, count: str) -> str:
+        return rf"{codes}[0-9]{{2}}(?:\x20?[A-Z0-9]){{{count}}}+"
+    known = [after(f"(?:{codes.replace(' ', '|')})", str(length - 4)) for length, codes in IBAN_LENGTHS.items()]
+    other = after(f"(?!{'|'.join(IBAN_LENGTHS.values()).replace(' ', '|')})[A-Z]{{2}}", "11,30")
+    return f"^(?:{'|'.join([*known, other])})(?![A-Za-z0-9])"
 
 
 _LOCAL = "[A-Za-z0-9._%+-]"
@@ -38,11 +57,12 @@ KINDS = (
     Kind("ip", r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", r"\bip\b|server|host|login|address", 0.6),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", r"card|visa|credit|payment|karte|carte|tarjeta", 0.7),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"phone|call|tel|mobile|fax", 0.6, "+"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
-         r"iban|account|bank|konto|compte|cuenta", 0.9),
+    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?=\x20?[A-Z0-9])",
+         r"iban|account|bank|konto|compte|cuenta", 0.9, whole=_iban()),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", r"ssn|social security", 0.4),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")
+WHOLE_CHARS = 70  # no whole match is longer, with the character after it
 CONTEXT_CHARS = 40
 CONTEXT_BONUS = 0.3
 KEEP_SCORE = 0.6
@@ -110,7 +130,14 @@ def _kept(text: Column, matches: Column, kind: Kind) -> Column:
         score = F.lit(kind.sure) + F.when(before.rlike(kind.context), CONTEXT_BONUS).otherwise(0.0)
         return F.struct(F.lit(kind.name).alias("kind"), span["start"].alias("start"),
                         span["end"].alias("end"), F.round(score, 2).alias("score"))
-    spans = F.filter(_located(text, matches, kind.pattern), lambda span: _confirmed(kind.name, span["match"]))
+
+    def extended(span: Column) -> Column:
+        match = F.regexp_extract(F.substr(text, span["start"] + 1, F.lit(WHOLE_CHARS)), kind.whole, 0)
+        return F.struct(span["start"].alias("start"), (span["start"] + F.length(match)).alias("end"), match.alias("match"))
+    spans = _located(text, matches, kind.pattern)
+    if kind.whole:
+        spans = F.transform(spans, extended)
+    spans = F.filter(spans, lambda span: _confirmed(kind.name, span["match"]))
     return F.filter(F.transform(spans, scored), lambda span: span["score"] >= KEEP_SCORE)
 
 

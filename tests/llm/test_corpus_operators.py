@@ -72,6 +72,16 @@ def test_personal_data_matches_plain_patterns(spark):
     assert clean[0] == "mail [EMAIL], then x@y" and clean[4] == "IBAN [IBAN]." and clean[6] is None and clean[8] == "é\U0001f642 [EMAIL]"
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    """Published sample numbers in sentences made up for this test."""
+    one, two = "DE89370400440532013000", "GB29 NWBK 6016 1331 9268 19"
+    texts = [f"{one} Thanks", f"pay {one} 12 euros", f"{one} BIC COBADEFF", f"{two} {one} A", "SE12 DE89 3704 0044 0532 0130 00 B",
+             f"{one}1", f"{one[:-1]}1 Thanks", "NO93 8601 1117 947 X"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert [r.text for r in personal_data.redact(rows).orderBy("doc_id").collect()] == [
+        "[IBAN] Thanks", "pay [IBAN] 12 euros", "[IBAN] BIC COBADEFF", "[IBAN] [IBAN] A", "SE12 [IBAN] B", *texts[5:7], "[IBAN] X"]
+
+
 def test_rules_and_trust(spark):
     pages = spark.createDataFrame(
         [(1, "http://A.example.com/en/x?q", None), (2, "https://www.example.com/en/", ""), (3, "http://b.net/es/1", ""), (4, None, None),
