@@ -1,40 +1,41 @@
 """Near-duplicate documents by weighted similarity of their word shingles.
 
 A shingle of five words weighs its count in the text times the mean inverse
-document frequency of its words. Improved consistent weighted sampling draws
-from each text shingles that two texts share as often as they are similar.
-Draws are taken together in bands; texts that agree in a band are candidates,
-and the exact weighted Jaccard similarity decides.
-
-Equal texts count as one. Within a band's group each text is compared with the
-group's centre, the text that agrees most with all others, so the work grows
-with a group's size and not with its square. Texts unlike the centre get
-another centre in the next round, until none is left. Linked texts form classes.
+document frequency of its words. Two texts are alike if their weighted or their
+plain Jaccard similarity reaches a threshold; linked texts form classes.
+
+The join is exact. All shingles have one order, with those that many texts share
+at its end, and two texts that are alike always share one of the first fifth of
+their shingles. Texts that meet in such a shingle form a group. In large groups
+texts are first compared with a centre, the text that meets most others, which
+links most of them. Then every pair of a group is compared that is not yet of
+one class, unless too little is left of either text after the shared shingle, or
+the distances to a centre rule it out: both obey the triangle inequality.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteoloom.llm.frames import stored, table
 from meteoloom.llm.words import mix, pieces, shingles, split_words
 
-BANDS, DRAWS = 10, 3  # draws in each band
 SIMILAR = 0.8
 FREQUENT = 32_768  # words with a frequency of their own; rarer ones take the last one's
-WHOLE_ROUNDS = 1  # rounds before groups are parted further
-_TABLE = 1 << 14
-
-_draw = np.random.default_rng(31)
-_SCALE = _draw.gamma(2, 1, (BANDS * DRAWS, _TABLE)).astype(np.float32)
-_SHIFT = _draw.random((BANDS * DRAWS, _TABLE), np.float32)
-_SALT = _draw.integers(1, 2**63, BANDS * DRAWS, dtype=np.uint64) | np.uint64(1)
+SAMPLE = 4_000  # texts, about, whose shingles tell which ones are common
+COMMON = 200_000  # shingles, at most, that are ordered by how common they are
+LARGE = 32  # texts in a group that gets centres
+CENTRES = 3  # for each large group
+CELL = 4_000  # pairs compared at once, about
+FEW = 1_000_000  # pairs whose ids are sent to all texts, instead of moving the texts
+SLACK = 1e-4  # for rounded weights
 
 
 def document_frequency(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,45 +81,50 @@ def weighted_shingles(texts: pa.Array, hashes: np.ndarray, weights: np.ndarray)
     return shingle[order][fresh], (mean[order][fresh] * often).astype(np.float32), first
 
 
-def sample(shingle: np.ndarray, weight: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """A signature for each band of each text that has shingles (rows).
-
-    Each draw keeps the shingle with the smallest ln(a), where for a shingle of
-    weight S: t = floor(ln(S) / r + b), ln(a) = ln(c) - r (t - b) - r, with r
-    and c from a gamma and b from a uniform distribution that depend on the
-    shingle alone."""
-    full = first[:-1][np.diff(first) > 0]
-    bands = np.zeros((len(full), BANDS), np.uint64)
-    log = np.log(weight)
-    place = np.arange(len(shingle), dtype=np.int64)
-    for draw in range(BANDS * DRAWS):
-        mixed = shingle * _SALT[draw]
-        mixed ^= mixed >> np.uint64(32)
-        mixed *= np.uint64(0xD6E8FEB86659FD93)
-        slot = (mixed >> np.uint64(50)).astype(np.int64)
-        scale, shift = _SCALE[draw][slot], _SHIFT[draw][slot]
-        one = ((mixed >> np.uint64(26)) & np.uint64(0xFFFFFF)).astype(np.float32) + np.float32(0.5)
-        two = ((mixed >> np.uint64(2)) & np.uint64(0xFFFFFF)).astype(np.float32) + np.float32(0.5)
-        step = np.floor(log / scale + shift)
-        value = np.log(-np.log(one * two * np.float32(2.0 ** -48))) - scale * (step - shift + 1)
-        bits = value.view(np.int32)
-        rank = (bits ^ ((bits >> 31) & 0x7FFFFFFF)).astype(np.int64) << 32 | place
-        best = np.minimum.reduceat(rank, full) & 0xFFFFFFFF
-        chosen = mix(shingle[best] + step[best].astype(np.int64).view(np.uint64))
-        bands[:, draw // DRAWS] = mix(bands[:, draw // DRAWS] + chosen)
-    return bands
-
-
-def similarity(left: tuple, right: tuple, row: int) -> float:
-    """The Jaccard similarity of the texts at ``row`` of two lists: weighted,
-    or plain where that is higher, since a few replaced words are often rare
-    ones that weigh more than the text around them."""
-    (a, v, i), (b, w, j) = left, right
-    a, v, b, w = a[i[row]:i[row + 1]], v[i[row]:i[row + 1]], b[j[row]:j[row + 1]], w[j[row]:j[row + 1]]
-    _, p, q = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    shared = float(np.minimum(v[p], w[q]).sum())
-    weighted = shared / max(1e-9, float(v.sum()) + float(w.sum()) - shared)
-    return max(weighted, len(p) / max(1, len(a) + len(b) - len(p)))
+def common_shingles(texts: DataFrame, count: int, weigh: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of shingles that several texts of a sample share, in order,
+    and in how many of them each occurs."""
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            found, often = np.unique(weighted_shingles(piece.column("text"), *weigh)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([found.view(np.int64), often], ["shingle", "n"])
+    some = texts.where(F.pmod(F.xxhash64("id"), F.lit(max(1, count // SAMPLE))) == 0)
+    top = (some.mapInArrow(tally, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 2")
+           .orderBy(F.desc("n"), "shingle").limit(COMMON).toArrow())
+    hashes, often = top.column("shingle").to_numpy().view(np.uint64), top.column("n").to_numpy()
+    order = np.argsort(hashes)
+    return hashes[order], often[order]
+
+
+def leading(shingle: np.ndarray, weight: np.ndarray, first: np.ndarray, common: tuple[np.ndarray, np.ndarray],
+            threshold: float) -> tuple[np.ndarray, ...]:
+    """The shingles of each text that can be the first one it shares with a
+    text like it, their texts' numbers, and what part of the text's weight and
+    of its number of shingles is left from there on, in thousandths, rounded up, and the text's whole weight and number of shingles.
+    Those before it are not shared, so the part must reach ``threshold``."""
+    row = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    hashes, often = common
+    at = np.minimum(np.searchsorted(hashes, shingle), max(0, len(hashes) - 1))
+    rank = np.where(hashes[at] == shingle, often[at], 0) if len(hashes) else np.zeros(len(shingle), np.int64)
+    order = np.argsort((row << 32) | rank, kind="stable")  # shingles come ordered by hash
+    sums = np.append(0, np.cumsum(weight[order], dtype=np.float64))
+    begin, end = first[row], first[row + 1]
+    weighted = (sums[end] - sums[:-1]) / np.maximum(1e-9, sums[end] - sums[begin])
+    plain = (end - np.arange(len(row))) / (end - begin)
+    kept = np.maximum(weighted, plain) >= threshold - SLACK
+    parts = [np.ceil(1000 * (part[kept] + SLACK)).astype(np.int16) for part in (weighted, plain)]
+    return shingle[order][kept], row[kept], *parts, (sums[end] - sums[begin])[kept].astype(np.float32), (end - begin)[kept].astype(np.int32)
+
+
+def similarity(left: tuple, i: int, right: tuple, j: int) -> tuple[float, float]:
+    """The weighted and the plain Jaccard similarity of text ``i`` of one list
+    and text ``j`` of another. A few replaced words are often rare ones that
+    weigh more than the text around them, so either may be the higher."""
+    (a, v, p), (b, w, q) = left, right
+    a, v, b, w = a[p[i]:p[i + 1]], v[p[i]:p[i + 1]], b[q[j]:q[j + 1]], w[q[j]:q[j + 1]]
+    _, x, y = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    shared = float(np.minimum(v[x], w[y]).sum())
+    return shared / max(1e-9, float(v.sum()) + float(w.sum()) - shared), len(x) / max(1, len(a) + len(b) - len(x))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -136,44 +142,91 @@ def components(links: DataFrame) -> DataFrame:
             return label
 
 
-def _links(groups: DataFrame, sketches: DataFrame, texts: DataFrame, hashes: np.ndarray, weights: np.ndarray, threshold: float) -> DataFrame:
-    """Pairs of similar texts, found in the bands' groups (band, mark, node).
-
-    In each round every group gets a centre, and texts like it leave. What
-    outlasts :data:`WHOLE_ROUNDS` has less in common, such as one passage, and
-    each further round parts it by one more band, until no group is left."""
-    sent = texts.sparkSession.sparkContext.broadcast((hashes, weights))
+def _groups(texts: DataFrame, weigh: tuple[np.ndarray, np.ndarray], common: tuple[np.ndarray, np.ndarray], threshold: float) -> DataFrame:
+    """The texts that share a leading shingle: mark, id, size, and the parts
+    left from there on. Groups of the same texts have one mark."""
+    sent = texts.sparkSession.sparkContext.broadcast((weigh, common))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            left, right = (weighted_shingles(piece.column(name), *sent.value) for name in ("text", "centre_text"))
-            near = [similarity(left, right, row) for row in range(piece.num_rows)]
-            yield pa.RecordBatch.from_arrays([piece.column("centre"), piece.column("node"), pa.array(near, pa.float64())],
-                                             ["centre", "node", "near"])
-    found, done = [], 0
-    while True:
-        if done >= WHOLE_ROUNDS:
-            further = F.get("bands", (F.col("band") + done - WHOLE_ROUNDS + 1) % BANDS)
-            groups = (groups.join(sketches.select("node", "bands").dropDuplicates(["node"]), "node")
-                      .withColumn("mark", F.xxhash64("mark", further)).drop("bands"))
-        sizes = groups.groupBy("band", "mark").agg(F.count("*").alias("size")).where("size > 1")
-        groups = groups.join(sizes, ["band", "mark"])
-        weight = groups.groupBy("node").agg(F.sum("size").alias("weight"))
-        centre = F.max_by("node", F.struct("weight", "node")).alias("centre")
-        centres = groups.join(weight, "node").groupBy("band", "mark").agg(centre)
-        groups = groups.drop("size").join(centres, ["band", "mark"]).where("node <> centre").checkpoint()
-        if groups.isEmpty():
+            weigh, common = sent.value
+            shingle, row, *parts = leading(*weighted_shingles(piece.column("text"), *weigh), common, threshold)
+            yield pa.RecordBatch.from_arrays([pa.array(shingle.view(np.int64)), piece.column("id").take(pa.array(row)), *map(pa.array, parts)],
+                                             ["shingle", "id", "weight_left", "left", "weight", "shingles"])
+    group = Window.partitionBy("shingle")
+    return (texts.select("id", "text").mapInArrow(lead, "shingle bigint, id bigint, weight_left smallint, left smallint, weight float, shingles int")
+            .withColumn("size", F.count("*").over(group))
+            .withColumn("mark", F.bit_xor(F.xxhash64("id")).over(group)).where("size > 1")
+            .groupBy("mark", "id", "size").agg(*[F.max(name).alias(name) for name in ("weight_left", "left", "weight", "shingles")]))
+
+
+def _compared(pairs: DataFrame, texts: DataFrame, weigh: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """``pairs`` (a, b) with their weighted and plain similarity. Pairs meet in
+    cells of bounded size, so that a text of many pairs is sent once to each."""
+    sent = texts.sparkSession.sparkContext.broadcast(weigh)
+
+    def compare(asked: pa.Table, given: pa.Table) -> pa.Table:
+        place = {}
+        for piece in pieces(given.select(["id", "text"]).to_batches()):
+            made = weighted_shingles(piece.column("text"), *sent.value)
+            place.update((key, (made, row)) for row, key in enumerate(piece.column("id").to_pylist()))
+        a, b = asked.column("a"), asked.column("b")
+        near = [similarity(*place[x], *place[y]) for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)]
+        weighted, plain = np.array(near, float).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b, "weighted": weighted, "plain": plain})
+    pairs = pairs.checkpoint()
+    count = pairs.count()
+    side = max(1, math.ceil(math.sqrt(count / CELL)))
+    row, column = (F.pmod(F.xxhash64(name), F.lit(side)) for name in ("a", "b"))
+    pairs = pairs.withColumn("cell", row * side + column)
+    wanted = pairs.select(F.col("cell").alias("place"), F.explode(F.array("a", "b")).alias("id")).distinct()
+    wanted = texts.select("id", "text").join(F.broadcast(wanted) if count <= FEW else wanted, "id")
+    return (pairs.groupBy("cell").cogroup(wanted.groupBy("place"))
+            .applyInArrow(compare, "a bigint, b bigint, weighted double, plain double").checkpoint())
+
+
+def _links(groups: DataFrame, texts: DataFrame, weigh: tuple[np.ndarray, np.ndarray], threshold: float) -> DataFrame:
+    """Pairs of similar texts (a, b) that connect all similar texts of each group."""
+    def alike(pairs: DataFrame) -> DataFrame:
+        return pairs.where(F.greatest("weighted", "plain") >= threshold).select("a", "b")
+    seen, left = [], groups.where(F.col("size") > LARGE).select("mark", "id")
+    for _ in range(CENTRES):
+        sizes = left.groupBy("mark").agg(F.count("*").alias("size")).where(F.col("size") > LARGE)
+        left = left.join(sizes, "mark")
+        weight = left.groupBy("id").agg(F.sum("size").alias("weight"))
+        centres = left.join(weight, "id").groupBy("mark").agg(F.max_by("id", F.struct("weight", "id")).alias("a"))
+        left = left.drop("size").join(centres, "mark").where("id <> a").checkpoint()
+        if left.isEmpty():
             break
-        pairs = groups.select("centre", "node").distinct()
-        compared = (pairs.join(texts, "node").join(texts.toDF("centre", "centre_text"), "centre")
-                    .select("centre", "node", "text", "centre_text")
-                    .mapInArrow(compare, "centre binary, node binary, near double").checkpoint())
-        links = compared.where(F.col("near") >= threshold).select("centre", "node")
-        found.append(links)
-        groups = groups.join(links, ["centre", "node"], "left_anti").drop("centre")
-        done += 1
-    nothing = groups.select("centre", "node")
-    return reduce(DataFrame.union, found, nothing).distinct().toDF("a", "b")
+        seen.append(_compared(left.select("a", F.col("id").alias("b")).distinct(), texts, weigh))
+        left = left.join(alike(seen[-1]).toDF("a", "id"), ["a", "id"], "left_anti").drop("a")
+    members = groups.drop("size")
+    if seen:
+        known = reduce(DataFrame.union, seen)
+        place = known.groupBy(F.col("b").alias("id")).agg(F.min_by(F.struct("a", "weighted", "plain"), "a").alias("place"))
+        members = (members.join(components(alike(known)).withColumnRenamed("node", "id"), "id", "left").join(place, "id", "left")
+                   .withColumn("class", F.coalesce("class", "id")))
+        main = members.groupBy("mark", "class").agg(F.count("*").alias("n")).groupBy("mark").agg(F.max_by("class", F.struct("n", "class")).alias("main"))
+        members = members.join(main, "mark").checkpoint()
+    else:
+        members = members.select("*", F.col("id").alias("class"), F.lit(None).cast("struct<a:bigint,weighted:double,plain:double>").alias("place"),
+                                 F.lit(-1).cast("bigint").alias("main"))
+    one, other = members.where("class <> main").alias("one"), members.alias("other")
+
+    def apart(kind: str) -> Column:
+        return F.abs(F.col(f"one.place.{kind}") - F.col(f"other.place.{kind}")) > 1 - threshold + SLACK
+
+    def within_reach(part: str, whole: str) -> Column:
+        """What two texts share is at most the part left of either, and at most the smaller text."""
+        shared = 1 / (1000 / F.col(f"one.{part}") + 1000 / F.col(f"other.{part}") - 1)
+        sizes = F.col(f"one.{whole}"), F.col(f"other.{whole}")
+        return (shared >= threshold - SLACK) & (F.least(*sizes) >= (threshold - SLACK) * F.greatest(*sizes))
+    ruled_out = (F.col("one.place.a") == F.col("other.place.a")) & apart("weighted") & apart("plain")
+    pairs = (one.join(other, F.col("one.mark") == F.col("other.mark"))
+             .where("one.class <> other.class and (other.class = other.main or one.id < other.id)")
+             .where(~F.coalesce(ruled_out, F.lit(False)) & (within_reach("weight_left", "weight") | within_reach("left", "shingles")))
+             .select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")).distinct())
+    return alike(reduce(DataFrame.union, [*seen, _compared(pairs, texts, weigh)])).distinct()
 
 
 def find_classes(docs: DataFrame, doc: str = "doc_id", text: str = "text", threshold: float = SIMILAR) -> DataFrame:
@@ -186,28 +239,15 @@ def find_classes(docs: DataFrame, doc: str = "doc_id", text: str = "text", thres
     """
     rows = docs.where(F.col(doc).isNotNull()).select(F.col(doc).alias("doc_id"), F.col(text).alias("text"))
     digest = F.unhex(F.md5(F.coalesce(F.col("text"), F.concat(F.lit("no text "), F.col("doc_id").cast("string"))).cast("binary")))
-    named = rows.withColumn("node", digest)
-    hashes, weights = word_weights(rows.select("text"))
-    sent = docs.sparkSession.sparkContext.broadcast((hashes, weights))
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            shingle, weight, first = weighted_shingles(piece.column("text"), *sent.value)
-            bands = sample(shingle, weight, first).view(np.int64)
-            bounds = np.append(0, np.cumsum((np.diff(first) > 0) * BANDS)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("node"), pa.ListArray.from_arrays(bounds, bands.ravel())],
-                                             ["doc_id", "node", "bands"])
-    kind = docs.schema[doc].dataType.simpleString()
-    sketches = stored(named.select("doc_id", "node", "text").mapInArrow(sketch, f"doc_id {kind}, node binary, bands array<bigint>"), "sketches")
-    groups = (sketches.select("node", F.posexplode("bands").alias("band", "mark")).distinct())
-    shared = groups.groupBy("band", "mark").agg(F.count("*").alias("size")).where("size > 1").drop("size")
-    groups = groups.join(shared, ["band", "mark"]).checkpoint()
-    wanted = groups.select("node").distinct()
-    first = sketches.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(wanted, "node", "left_semi")
-    texts = stored(rows.join(first, "doc_id").select("node", "text").dropDuplicates(["node"]), "candidates")
-    classes = components(_links(groups, sketches, texts, hashes, weights, threshold))
-    placed = (sketches.select("doc_id", "node").distinct().join(classes, "node", "left")
-              .select("doc_id", F.coalesce("class", "node").alias("class")))
+    named = rows.withColumn("digest", digest)
+    texts = stored(named.groupBy("digest").agg(F.first("text").alias("text"))
+                   .select(F.monotonically_increasing_id().alias("id"), "digest", "text"), "texts")
+    weigh = word_weights(rows.select("text"))
+    common = common_shingles(texts, texts.count(), weigh)
+    groups = stored(_groups(texts, weigh, common, threshold), "groups")
+    classes = components(_links(groups, texts, weigh, threshold)).withColumnRenamed("node", "id")
+    placed = (named.select("doc_id", "digest").distinct().join(texts.select("id", "digest"), "digest").join(classes, "id", "left")
+              .select("doc_id", F.coalesce("class", "id").alias("class")).checkpoint())
     totals = placed.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return placed.join(totals, "class").select("doc_id", "class_id", "class_size")
 

@@ -160,6 +160,35 @@ def test_a_chain_of_small_edits_is_one_class(spark):
     assert got == {i: 0 if i < 100 else i for i, _ in chain + others}
 
 
+def test_all_links_of_a_crowded_group_are_found(spark):
+    """Edited copies of one text, some like a few others only, have the classes that comparing all pairs gives."""
+    import pyarrow as pa
+    draw, base = random.Random(8), prose(150).split()
+    texts = []
+    for k in range(240):
+        words = list(base)
+        for at in draw.sample(range(150), k % 12):
+            words[at] = f"edit{draw.randrange(3)}"
+        texts.append(" ".join(words))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    made = near_duplicates.weighted_shingles(pa.array(texts), *near_duplicates.word_weights(rows.select("text")))
+    label = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if label[i] != label[j] and max(near_duplicates.similarity(made, i, made, j)) >= near_duplicates.SIMILAR:
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    assert 1 < len(set(label)) < len(texts)
+    assert {r.doc_id: r.class_id for r in near_duplicates.find_classes(rows).collect()} == dict(enumerate(label))
+
+
+def test_an_id_with_two_texts_links_both(spark):
+    one, two = prose(100), prose(100)
+    docs = [(5, one), (5, two), (6, one + " more"), (7, two + " more")]
+    got = near_duplicates.find_classes(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()
+    assert sorted(tuple(r) for r in got) == [(5, 5, 2), (5, 5, 2), (6, 5, 2), (7, 5, 2)]
+
+
 def test_transducer_finds_its_words_alone(tmp_path):
     words = sorted({prose(1, "de").encode() for _ in range(3_000)})
     transducer.compile_lexicon(words, tmp_path / "lexicon")
