@@ -1,7 +1,8 @@
 """Words of whole Arrow batches as numpy arrays.
 
 Executors cut and hash the words of thousands of texts at once instead of
-looping over strings. A word is a run of bytes without ASCII white space.
+looping over strings. A word is a run of bytes without ASCII white space, or
+without other bytes that a caller names.
 """
 
 from __future__ import annotations
@@ -81,10 +82,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def split_words(texts: pa.Array) -> Words:
+def split_words(texts: pa.Array, gaps: np.ndarray = _SPACE) -> Words:
+    """The words between ``gaps``, which tells of each byte whether it is one."""
     data, bounds = text_bytes(texts)
     space = np.ones(len(data) + 2, bool)
-    space[1:-1] = _SPACE[data]
+    space[1:-1] = gaps[data]
     begins = np.zeros(len(data) + 1, bool)
     begins[bounds] = True
     start = np.flatnonzero(~space[1:-1] & (space[:-2] | begins[:-1]))
