@@ -4,13 +4,15 @@ A shingle of five words weighs its count in the text times the mean inverse
 document frequency of its words. Two texts are alike if their weighted or their
 plain Jaccard similarity reaches a threshold; linked texts form classes.
 
-The join is exact. All shingles have one order, with those that many texts share
-at its end, and two texts that are alike always share one of the first fifth of
-their shingles. Texts that meet in such a shingle form a group. In large groups
-texts are first compared with a centre, the text that meets most others, which
-links most of them. Then every pair of a group is compared that is not yet of
-one class, unless too little is left of either text after the shared shingle, or
-the distances to a centre rule it out: both obey the triangle inequality.
+Improved consistent weighted sampling draws shingles from each text so that two
+texts share a draw as often as they are similar. Draws are taken together in
+bands, and texts that agree in a band form a group. A few bits of every draw are
+kept with each text. They tell within a group which texts may be alike, so that
+whole texts are only read for those, and their exact similarity decides.
+
+Large groups get a few centres, which link most of their texts. Then all texts
+of a group are compared that are not of one class yet, those that a centre has
+linked included.
 """
 
 from __future__ import annotations
@@ -21,21 +23,25 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoloom.llm.frames import stored, table
+from meteoloom.llm.frames import free_name, stored, table
 from meteoloom.llm.words import mix, pieces, shingles, split_words
 
 SIMILAR = 0.8
+BANDS, DRAWS = 10, 3  # draws in each band
+AGREE = 15  # of all 30 draws, in texts that may be alike; fewer do so for one such pair in some thousands
 FREQUENT = 32_768  # words with a frequency of their own; rarer ones take the last one's
-SAMPLE = 4_000  # texts, about, whose shingles tell which ones are common
-COMMON = 200_000  # shingles, at most, that are ordered by how common they are
 LARGE = 32  # texts in a group that gets centres
 CENTRES = 3  # for each large group
 CELL = 4_000  # pairs compared at once, about
-FEW = 1_000_000  # pairs whose ids are sent to all texts, instead of moving the texts
-SLACK = 1e-4  # for rounded weights
+_TABLE = 1 << 14
+
+_draw = np.random.default_rng(31)
+_SCALE = _draw.gamma(2, 1, (BANDS * DRAWS, _TABLE)).astype(np.float32)
+_SHIFT = _draw.random((BANDS * DRAWS, _TABLE), np.float32)
+_SALT = _draw.integers(1, 2**63, BANDS * DRAWS, dtype=np.uint64) | np.uint64(1)
 
 
 def document_frequency(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,39 +87,51 @@ def weighted_shingles(texts: pa.Array, hashes: np.ndarray, weights: np.ndarray)
     return shingle[order][fresh], (mean[order][fresh] * often).astype(np.float32), first
 
 
-def common_shingles(texts: DataFrame, count: int, weigh: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of shingles that several texts of a sample share, in order,
-    and in how many of them each occurs."""
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            found, often = np.unique(weighted_shingles(piece.column("text"), *weigh)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([found.view(np.int64), often], ["shingle", "n"])
-    some = texts.where(F.pmod(F.xxhash64("id"), F.lit(max(1, count // SAMPLE))) == 0)
-    top = (some.mapInArrow(tally, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 2")
-           .orderBy(F.desc("n"), "shingle").limit(COMMON).toArrow())
-    hashes, often = top.column("shingle").to_numpy().view(np.uint64), top.column("n").to_numpy()
-    order = np.argsort(hashes)
-    return hashes[order], often[order]
-
-
-def leading(shingle: np.ndarray, weight: np.ndarray, first: np.ndarray, common: tuple[np.ndarray, np.ndarray],
-            threshold: float) -> tuple[np.ndarray, ...]:
-    """The shingles of each text that can be the first one it shares with a
-    text like it, their texts' numbers, and what part of the text's weight and
-    of its number of shingles is left from there on, in thousandths, rounded up, and the text's whole weight and number of shingles.
-    Those before it are not shared, so the part must reach ``threshold``."""
-    row = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    hashes, often = common
-    at = np.minimum(np.searchsorted(hashes, shingle), max(0, len(hashes) - 1))
-    rank = np.where(hashes[at] == shingle, often[at], 0) if len(hashes) else np.zeros(len(shingle), np.int64)
-    order = np.argsort((row << 32) | rank, kind="stable")  # shingles come ordered by hash
-    sums = np.append(0, np.cumsum(weight[order], dtype=np.float64))
-    begin, end = first[row], first[row + 1]
-    weighted = (sums[end] - sums[:-1]) / np.maximum(1e-9, sums[end] - sums[begin])
-    plain = (end - np.arange(len(row))) / (end - begin)
-    kept = np.maximum(weighted, plain) >= threshold - SLACK
-    parts = [np.ceil(1000 * (part[kept] + SLACK)).astype(np.int16) for part in (weighted, plain)]
-    return shingle[order][kept], row[kept], *parts, (sums[end] - sums[begin])[kept].astype(np.float32), (end - begin)[kept].astype(np.int32)
+def sample(shingle: np.ndarray, weight: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each text that has shingles, a hash of each band and four bits of
+    each draw, packed in two numbers.
+
+    Each draw keeps the shingle with the smallest ln(a), where for a shingle of
+    weight S: t = floor(ln(S) / r + b), ln(a) = ln(c) - r (t - b) - r, with r
+    and c from a gamma and b from a uniform distribution that depend on the
+    shingle alone."""
+    full = first[:-1][np.diff(first) > 0]
+    bands = np.repeat(np.arange(BANDS, dtype=np.uint64)[None], len(full), axis=0)
+    bits = np.zeros((len(full), 2), np.uint64)
+    log = np.log(weight)
+    place = np.arange(len(shingle), dtype=np.int64)
+    for draw in range(BANDS * DRAWS):
+        mixed = shingle * _SALT[draw]
+        mixed ^= mixed >> np.uint64(32)
+        mixed *= np.uint64(0xD6E8FEB86659FD93)
+        slot = (mixed >> np.uint64(50)).astype(np.int64)
+        scale, shift = _SCALE[draw][slot], _SHIFT[draw][slot]
+        one = ((mixed >> np.uint64(26)) & np.uint64(0xFFFFFF)).astype(np.float32) + np.float32(0.5)
+        two = ((mixed >> np.uint64(2)) & np.uint64(0xFFFFFF)).astype(np.float32) + np.float32(0.5)
+        step = np.floor(log / scale + shift)
+        value = np.log(-np.log(one * two * np.float32(2.0 ** -48))) - scale * (step - shift + 1)
+        order = value.view(np.int32)
+        rank = (order ^ ((order >> 31) & 0x7FFFFFFF)).astype(np.int64) << 32 | place
+        best = np.minimum.reduceat(rank, full) & 0xFFFFFFFF
+        chosen = mix(shingle[best] + step[best].astype(np.int64).view(np.uint64))
+        bands[:, draw // DRAWS] = mix(bands[:, draw // DRAWS] + chosen)
+        bits[:, draw % 2] |= (chosen & np.uint64(15)) << np.uint64(draw // 2 * 4)
+    return bands, bits
+
+
+def may_be_alike(one: str, other: str, threshold: float) -> Column:
+    """Whether two texts agree in enough draws, and neither is too small to be
+    like the other by weight or by number of shingles."""
+    def differ(name: str) -> Column:
+        apart = F.col(f"{one}.{name}").bitwiseXOR(F.col(f"{other}.{name}"))
+        apart = apart.bitwiseOR(F.shiftrightunsigned(apart, 1))
+        apart = apart.bitwiseOR(F.shiftrightunsigned(apart, 2))
+        return F.bit_count(apart.bitwiseAND(F.lit(0x111111111111111)))
+
+    def of_a_size(name: str) -> Column:
+        sizes = F.col(f"{one}.{name}"), F.col(f"{other}.{name}")
+        return F.least(*sizes) >= (threshold - 1e-4) * F.greatest(*sizes)
+    return (differ("even") + differ("odd") <= BANDS * DRAWS - AGREE) & (of_a_size("weight") | of_a_size("shingles"))
 
 
 def similarity(left: tuple, i: int, right: tuple, j: int) -> tuple[float, float]:
@@ -142,91 +160,93 @@ def components(links: DataFrame) -> DataFrame:
             return label
 
 
-def _groups(texts: DataFrame, weigh: tuple[np.ndarray, np.ndarray], common: tuple[np.ndarray, np.ndarray], threshold: float) -> DataFrame:
-    """The texts that share a leading shingle: mark, id, size, and the parts
-    left from there on. Groups of the same texts have one mark."""
-    sent = texts.sparkSession.sparkContext.broadcast((weigh, common))
+def _sketches(rows: DataFrame, weigh: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """What is kept of each row (doc_id, node, text) to find its group: all but
+    the text, and the bands, draws, weight and number of shingles."""
+    sent = rows.sparkSession.sparkContext.broadcast(weigh)
 
-    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            weigh, common = sent.value
-            shingle, row, *parts = leading(*weighted_shingles(piece.column("text"), *weigh), common, threshold)
-            yield pa.RecordBatch.from_arrays([pa.array(shingle.view(np.int64)), piece.column("id").take(pa.array(row)), *map(pa.array, parts)],
-                                             ["shingle", "id", "weight_left", "left", "weight", "shingles"])
-    group = Window.partitionBy("shingle")
-    return (texts.select("id", "text").mapInArrow(lead, "shingle bigint, id bigint, weight_left smallint, left smallint, weight float, shingles int")
-            .withColumn("size", F.count("*").over(group))
-            .withColumn("mark", F.bit_xor(F.xxhash64("id")).over(group)).where("size > 1")
-            .groupBy("mark", "id", "size").agg(*[F.max(name).alias(name) for name in ("weight_left", "left", "weight", "shingles")]))
-
-
-def _compared(pairs: DataFrame, texts: DataFrame, weigh: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``pairs`` (a, b) with their weighted and plain similarity. Pairs meet in
-    cells of bounded size, so that a text of many pairs is sent once to each."""
-    sent = texts.sparkSession.sparkContext.broadcast(weigh)
+            shingle, weight, first = weighted_shingles(piece.column("text"), *sent.value)
+            bands, bits = sample(shingle, weight, first)
+            count = np.diff(first)
+            sums = np.append(0, np.cumsum(weight, dtype=np.float64))
+            draws = np.zeros((len(count), 2), np.uint64)
+            draws[count > 0] = bits
+            bounds = np.append(0, np.cumsum((count > 0) * BANDS)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [piece.column("doc_id"), piece.column("node"), pa.ListArray.from_arrays(bounds, bands.view(np.int64).ravel()), *map(
+                    pa.array, (draws[:, 0].view(np.int64), draws[:, 1].view(np.int64), np.diff(sums[first]).astype(np.float32), count.astype(np.int32)))],
+                ["doc_id", "node", "bands", "even", "odd", "weight", "shingles"])
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(sketch, f"doc_id {kind}, node binary, bands array<bigint>, even bigint, odd bigint, weight float, shingles int")
+
+
+def _groups(sketches: DataFrame) -> DataFrame:
+    """The texts that agree in a band: mark, size, node and what tells whether
+    they may be alike. Groups of the same texts have one mark."""
+    members = sketches.select(F.explode("bands").alias("band"), "node", "even", "odd", "weight", "shingles").distinct()
+    shared = (members.groupBy("band").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("mark")).where("size > 1"))
+    return members.join(shared, "band").drop("band").distinct()
+
+
+def _compared(pairs: DataFrame, rows: DataFrame, first: DataFrame, weigh: tuple[np.ndarray, np.ndarray], threshold: float) -> DataFrame:
+    """The ``pairs`` (a, b) with ``alike``, from their whole texts. ``first``
+    names one row (node, doc_id) for each text. Pairs meet in cells of bounded
+    size, so that a text of many pairs is sent once to each."""
+    sent = rows.sparkSession.sparkContext.broadcast(weigh)
 
     def compare(asked: pa.Table, given: pa.Table) -> pa.Table:
         place = {}
-        for piece in pieces(given.select(["id", "text"]).to_batches()):
+        for piece in pieces(given.select(["node", "text"]).to_batches()):
             made = weighted_shingles(piece.column("text"), *sent.value)
-            place.update((key, (made, row)) for row, key in enumerate(piece.column("id").to_pylist()))
+            place.update((key, (made, row)) for row, key in enumerate(piece.column("node").to_pylist()))
         a, b = asked.column("a"), asked.column("b")
-        near = [similarity(*place[x], *place[y]) for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)]
-        weighted, plain = np.array(near, float).reshape(-1, 2).T
-        return pa.table({"a": a, "b": b, "weighted": weighted, "plain": plain})
-    pairs = pairs.checkpoint()
-    count = pairs.count()
-    side = max(1, math.ceil(math.sqrt(count / CELL)))
+        near = [max(similarity(*place[x], *place[y])) >= threshold for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)]
+        return pa.table({"a": a, "b": b, "alike": pa.array(near, pa.bool_())})
+    pairs = stored(pairs, "pairs")
+    side = max(1, math.ceil(math.sqrt(pairs.count() / CELL)))
     row, column = (F.pmod(F.xxhash64(name), F.lit(side)) for name in ("a", "b"))
     pairs = pairs.withColumn("cell", row * side + column)
-    wanted = pairs.select(F.col("cell").alias("place"), F.explode(F.array("a", "b")).alias("id")).distinct()
-    wanted = texts.select("id", "text").join(F.broadcast(wanted) if count <= FEW else wanted, "id")
-    return (pairs.groupBy("cell").cogroup(wanted.groupBy("place"))
-            .applyInArrow(compare, "a bigint, b bigint, weighted double, plain double").checkpoint())
+    cells = pairs.select(F.explode(F.array("a", "b")).alias("node"), "cell").groupBy("node").agg(F.collect_set("cell").alias("cells"))
+    # Written first, so that Spark knows its size when it plans the join with all texts.
+    wanted = stored(cells.join(first, "node"), "wanted")
+    texts = (rows.join(wanted, ["doc_id", "node"]).dropDuplicates(["node"])
+             .select("node", "text", F.explode("cells").alias("place")))
+    return stored(pairs.groupBy("cell").cogroup(texts.groupBy("place"))
+                  .applyInArrow(compare, "a binary, b binary, alike boolean"), "compared")
+
+
+def _starred(groups: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of a large group's centre and a text that may be like it (a, b).
+    Texts that are not take part in the choice of the next centre."""
+    found, left = [], groups.where(F.col("size") > LARGE)
+    for _ in range(CENTRES):
+        met = left.groupBy("node").agg(F.sum("size").alias("met"))
+        centre = F.max_by(F.struct("node", "even", "odd", "weight", "shingles"), F.struct("met", "node")).alias("centre")
+        centres = left.join(met, "node").groupBy("mark").agg(centre).select("mark", "centre.*")
+        tried = (left.alias("one").join(centres.alias("other"), "mark").where("one.node <> other.node")
+                 .select("one.*", F.col("other.node").alias("centre"), may_be_alike("one", "other", threshold).alias("near")).checkpoint())
+        found.append(tried.where("near").select(F.col("centre").alias("a"), F.col("node").alias("b")))
+        left = tried.where("not near").drop("centre", "near")
+    return reduce(DataFrame.union, found).distinct()
 
 
-def _links(groups: DataFrame, texts: DataFrame, weigh: tuple[np.ndarray, np.ndarray], threshold: float) -> DataFrame:
+def _links(groups: DataFrame, rows: DataFrame, first: DataFrame, weigh: tuple[np.ndarray, np.ndarray], threshold: float) -> DataFrame:
     """Pairs of similar texts (a, b) that connect all similar texts of each group."""
-    def alike(pairs: DataFrame) -> DataFrame:
-        return pairs.where(F.greatest("weighted", "plain") >= threshold).select("a", "b")
-    seen, left = [], groups.where(F.col("size") > LARGE).select("mark", "id")
-    for _ in range(CENTRES):
-        sizes = left.groupBy("mark").agg(F.count("*").alias("size")).where(F.col("size") > LARGE)
-        left = left.join(sizes, "mark")
-        weight = left.groupBy("id").agg(F.sum("size").alias("weight"))
-        centres = left.join(weight, "id").groupBy("mark").agg(F.max_by("id", F.struct("weight", "id")).alias("a"))
-        left = left.drop("size").join(centres, "mark").where("id <> a").checkpoint()
-        if left.isEmpty():
-            break
-        seen.append(_compared(left.select("a", F.col("id").alias("b")).distinct(), texts, weigh))
-        left = left.join(alike(seen[-1]).toDF("a", "id"), ["a", "id"], "left_anti").drop("a")
-    members = groups.drop("size")
-    if seen:
-        known = reduce(DataFrame.union, seen)
-        place = known.groupBy(F.col("b").alias("id")).agg(F.min_by(F.struct("a", "weighted", "plain"), "a").alias("place"))
-        members = (members.join(components(alike(known)).withColumnRenamed("node", "id"), "id", "left").join(place, "id", "left")
-                   .withColumn("class", F.coalesce("class", "id")))
-        main = members.groupBy("mark", "class").agg(F.count("*").alias("n")).groupBy("mark").agg(F.max_by("class", F.struct("n", "class")).alias("main"))
-        members = members.join(main, "mark").checkpoint()
-    else:
-        members = members.select("*", F.col("id").alias("class"), F.lit(None).cast("struct<a:bigint,weighted:double,plain:double>").alias("place"),
-                                 F.lit(-1).cast("bigint").alias("main"))
+    seen = _compared(_starred(groups, threshold), rows, first, weigh, threshold)
+    links = seen.where("alike").select("a", "b")
+    members = groups.join(components(links), "node", "left").withColumn("class", F.coalesce("class", "node"))
+    main = members.groupBy("mark", "class").agg(F.count("*").alias("n")).groupBy("mark").agg(F.max_by("class", F.struct("n", "class")).alias("main"))
+    members = members.join(main, "mark").checkpoint()
     one, other = members.where("class <> main").alias("one"), members.alias("other")
-
-    def apart(kind: str) -> Column:
-        return F.abs(F.col(f"one.place.{kind}") - F.col(f"other.place.{kind}")) > 1 - threshold + SLACK
-
-    def within_reach(part: str, whole: str) -> Column:
-        """What two texts share is at most the part left of either, and at most the smaller text."""
-        shared = 1 / (1000 / F.col(f"one.{part}") + 1000 / F.col(f"other.{part}") - 1)
-        sizes = F.col(f"one.{whole}"), F.col(f"other.{whole}")
-        return (shared >= threshold - SLACK) & (F.least(*sizes) >= (threshold - SLACK) * F.greatest(*sizes))
-    ruled_out = (F.col("one.place.a") == F.col("other.place.a")) & apart("weighted") & apart("plain")
     pairs = (one.join(other, F.col("one.mark") == F.col("other.mark"))
-             .where("one.class <> other.class and (other.class = other.main or one.id < other.id)")
-             .where(~F.coalesce(ruled_out, F.lit(False)) & (within_reach("weight_left", "weight") | within_reach("left", "shingles")))
-             .select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")).distinct())
-    return alike(reduce(DataFrame.union, [*seen, _compared(pairs, texts, weigh)])).distinct()
+             .where("one.class <> other.class and (other.class = other.main or one.node < other.node)")
+             .where(may_be_alike("one", "other", threshold))
+             .select(F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b")).distinct())
+    done = seen.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    rest = _compared(pairs.join(done, ["a", "b"], "left_anti"), rows, first, weigh, threshold)
+    return links.union(rest.where("alike").select("a", "b"))
 
 
 def find_classes(docs: DataFrame, doc: str = "doc_id", text: str = "text", threshold: float = SIMILAR) -> DataFrame:
@@ -238,16 +258,16 @@ def find_classes(docs: DataFrame, doc: str = "doc_id", text: str = "text", thres
     count once.
     """
     rows = docs.where(F.col(doc).isNotNull()).select(F.col(doc).alias("doc_id"), F.col(text).alias("text"))
+    # Equal texts are one node, and a missing text is one for each id.
     digest = F.unhex(F.md5(F.coalesce(F.col("text"), F.concat(F.lit("no text "), F.col("doc_id").cast("string"))).cast("binary")))
-    named = rows.withColumn("digest", digest)
-    texts = stored(named.groupBy("digest").agg(F.first("text").alias("text"))
-                   .select(F.monotonically_increasing_id().alias("id"), "digest", "text"), "texts")
+    rows = rows.withColumn("node", digest)
     weigh = word_weights(rows.select("text"))
-    common = common_shingles(texts, texts.count(), weigh)
-    groups = stored(_groups(texts, weigh, common, threshold), "groups")
-    classes = components(_links(groups, texts, weigh, threshold)).withColumnRenamed("node", "id")
-    placed = (named.select("doc_id", "digest").distinct().join(texts.select("id", "digest"), "digest").join(classes, "id", "left")
-              .select("doc_id", F.coalesce("class", "id").alias("class")).checkpoint())
+    sketches = stored(_sketches(rows, weigh), "sketches")
+    first = sketches.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    groups = stored(_groups(sketches), "groups")
+    classes = components(_links(groups, rows, first, weigh, threshold))
+    placed = (sketches.select("doc_id", "node").distinct().join(classes, "node", "left")
+              .select("doc_id", F.coalesce("class", "node").alias("class")).checkpoint())
     totals = placed.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return placed.join(totals, "class").select("doc_id", "class_id", "class_size")
 
@@ -255,8 +275,9 @@ def find_classes(docs: DataFrame, doc: str = "doc_id", text: str = "text", thres
 def keep_one(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without those that have a near duplicate of smaller id. Rows
     without an id stay."""
-    extra = find_classes(docs, doc, text).where("doc_id <> class_id").select(F.col("doc_id").alias("_extra_id"))
-    return docs.join(extra.distinct(), docs[doc] == F.col("_extra_id"), "left_anti")
+    key = free_name(docs, "extra")
+    extra = find_classes(docs, doc, text).where("doc_id <> class_id").select(F.col("doc_id").alias(key)).distinct()
+    return docs.join(extra, docs[doc] == extra[key], "left_anti")
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:
