@@ -6,9 +6,12 @@ plain Jaccard similarity reaches a threshold; linked texts form classes.
 
 Improved consistent weighted sampling draws shingles from each text so that two
 texts share a draw as often as they are similar. Draws are taken together in
-bands, and texts that agree in a band form a group. A few bits of every draw are
-kept with each text. They tell within a group which texts may be alike, so that
-whole texts are only read for those, and their exact similarity decides.
+bands, and texts that agree in a band form a group. What is kept of each text
+besides tells within a group which texts may be alike, so that whole texts are
+only read for those, and their exact similarity decides. For the weighted
+similarity that is a few bits of each draw. For the plain one it is an odd
+sketch: bits that tell which of 512 classes hold an odd number of the text's
+shingles. Sketches differ in more bits the more shingles only one text has.
 
 Large groups get a few centres, which link most of their texts. Then all texts
 of a group are compared that are not of one class yet, those that a centre has
@@ -31,7 +34,10 @@ from meteoloom.llm.words import mix, pieces, shingles, split_words
 
 SIMILAR = 0.8
 BANDS, DRAWS = 10, 3  # draws in each band
-AGREE = 15  # of all 30 draws, in texts that may be alike; fewer do so for one such pair in some thousands
+ODD = [f"odd{i}" for i in range(8)]  # columns of 64 bits
+SPREAD = 3  # standard deviations by which sketches may differ in more bits than expected
+AGREE = 23  # of all 30 draws, in texts that may be alike by weight alone; of those with a similarity of 0.8, five in six do
+KEPT = ["shingles", "weight", "even", "odd", *ODD]
 FREQUENT = 32_768  # words with a frequency of their own; rarer ones take the last one's
 LARGE = 32  # texts in a group that gets centres
 CENTRES = 3  # for each large group
@@ -87,6 +93,14 @@ def weighted_shingles(texts: pa.Array, hashes: np.ndarray, weights: np.ndarray)
     return shingle[order][fresh], (mean[order][fresh] * often).astype(np.float32), first
 
 
+def odd_sketch(shingle: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each text, which classes of shingles have an odd number in it."""
+    size = 64 * len(ODD)
+    row = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    count = np.bincount(row * size + (shingle % np.uint64(size)).astype(np.int64), minlength=(len(first) - 1) * size)
+    return np.packbits((count & 1).astype(np.uint8)).view(np.int64).reshape(-1, len(ODD))
+
+
 def sample(shingle: np.ndarray, weight: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each text that has shingles, a hash of each band and four bits of
     each draw, packed in two numbers.
@@ -120,18 +134,26 @@ def sample(shingle: np.ndarray, weight: np.ndarray, first: np.ndarray) -> tuple[
 
 
 def may_be_alike(one: str, other: str, threshold: float) -> Column:
-    """Whether two texts agree in enough draws, and neither is too small to be
-    like the other by weight or by number of shingles."""
-    def differ(name: str) -> Column:
-        apart = F.col(f"{one}.{name}").bitwiseXOR(F.col(f"{other}.{name}"))
+    """Whether two texts are of about one size, and agree in enough draws or
+    have sketches that differ in as few bits as those of texts that are alike."""
+    def both(name: str) -> tuple[Column, Column]:
+        return F.col(f"{one}.{name}"), F.col(f"{other}.{name}")
+
+    def of_a_size(name: str) -> Column:
+        return F.least(*both(name)) >= (threshold - 1e-4) * F.greatest(*both(name))
+
+    def other_draws(name: str) -> Column:
+        apart = both(name)[0].bitwiseXOR(both(name)[1])
         apart = apart.bitwiseOR(F.shiftrightunsigned(apart, 1))
         apart = apart.bitwiseOR(F.shiftrightunsigned(apart, 2))
         return F.bit_count(apart.bitwiseAND(F.lit(0x111111111111111)))
-
-    def of_a_size(name: str) -> Column:
-        sizes = F.col(f"{one}.{name}"), F.col(f"{other}.{name}")
-        return F.least(*sizes) >= (threshold - 1e-4) * F.greatest(*sizes)
-    return (differ("even") + differ("odd") <= BANDS * DRAWS - AGREE) & (of_a_size("weight") | of_a_size("shingles"))
+    size = 64 * len(ODD)
+    single = (both("shingles")[0] + both("shingles")[1]) * (1 - threshold) / (1 + threshold)  # that one text has alone, at most
+    expected = size / 2 * (1 - F.exp(-2 * single / size))
+    spread = F.sqrt(size / 4 * (1 - F.exp(-4 * single / size)) - single * F.exp(-4 * single / size))
+    differ = sum((F.bit_count(both(name)[0].bitwiseXOR(both(name)[1])) for name in ODD), F.lit(0))
+    return ((of_a_size("shingles") & (differ <= expected + SPREAD * spread + 1))
+            | (of_a_size("weight") & (other_draws("even") + other_draws("odd") <= BANDS * DRAWS - AGREE)))
 
 
 def similarity(left: tuple, i: int, right: tuple, j: int) -> tuple[float, float]:
@@ -162,32 +184,32 @@ def components(links: DataFrame) -> DataFrame:
 
 def _sketches(rows: DataFrame, weigh: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """What is kept of each row (doc_id, node, text) to find its group: all but
-    the text, and the bands, draws, weight and number of shingles."""
+    the text, and the bands and what tells which texts may be alike."""
     sent = rows.sparkSession.sparkContext.broadcast(weigh)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             shingle, weight, first = weighted_shingles(piece.column("text"), *sent.value)
-            bands, bits = sample(shingle, weight, first)
-            count = np.diff(first)
-            sums = np.append(0, np.cumsum(weight, dtype=np.float64))
-            draws = np.zeros((len(count), 2), np.uint64)
-            draws[count > 0] = bits
+            (bands, bits), count = sample(shingle, weight, first), np.diff(first)
+            draws = np.zeros((len(count), 2), np.int64)
+            draws[count > 0] = bits.view(np.int64)
+            total = np.diff(np.append(0, np.cumsum(weight, dtype=np.float64))[first]).astype(np.float32)
             bounds = np.append(0, np.cumsum((count > 0) * BANDS)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id"), piece.column("node"), pa.ListArray.from_arrays(bounds, bands.view(np.int64).ravel()), *map(
-                    pa.array, (draws[:, 0].view(np.int64), draws[:, 1].view(np.int64), np.diff(sums[first]).astype(np.float32), count.astype(np.int32)))],
-                ["doc_id", "node", "bands", "even", "odd", "weight", "shingles"])
+                [piece.column("doc_id"), piece.column("node"), pa.ListArray.from_arrays(bounds, bands.view(np.int64).ravel()),
+                 *map(pa.array, (count.astype(np.int32), total, *draws.T, *odd_sketch(shingle, first).T))], ["doc_id", "node", "bands", *KEPT])
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(sketch, f"doc_id {kind}, node binary, bands array<bigint>, even bigint, odd bigint, weight float, shingles int")
+    return rows.mapInArrow(sketch, f"doc_id {kind}, node binary, bands array<bigint>, shingles int, weight float, "
+                            + ", ".join(f"{name} bigint" for name in KEPT[2:]))
 
 
 def _groups(sketches: DataFrame) -> DataFrame:
-    """The texts that agree in a band: mark, size, node and what tells whether
+    """The texts that agree in a band: mark, size, node, and what tells whether
     they may be alike. Groups of the same texts have one mark."""
-    members = sketches.select(F.explode("bands").alias("band"), "node", "even", "odd", "weight", "shingles").distinct()
-    shared = (members.groupBy("band").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("mark")).where("size > 1"))
-    return members.join(shared, "band").drop("band").distinct()
+    members = sketches.select(F.explode("bands").alias("band"), "node").distinct()
+    shared = members.groupBy("band").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("mark")).where("size > 1")
+    groups = members.join(shared, "band").drop("band").distinct()
+    return groups.join(sketches.select("node", *KEPT).distinct(), "node")
 
 
 def _compared(pairs: DataFrame, rows: DataFrame, first: DataFrame, weigh: tuple[np.ndarray, np.ndarray], threshold: float) -> DataFrame:
@@ -211,7 +233,7 @@ def _compared(pairs: DataFrame, rows: DataFrame, first: DataFrame, weigh: tuple[
     cells = pairs.select(F.explode(F.array("a", "b")).alias("node"), "cell").groupBy("node").agg(F.collect_set("cell").alias("cells"))
     # Written first, so that Spark knows its size when it plans the join with all texts.
     wanted = stored(cells.join(first, "node"), "wanted")
-    texts = (rows.join(wanted, ["doc_id", "node"]).dropDuplicates(["node"])
+    texts = (rows.join(wanted, ["doc_id", "node"]).dropDuplicates(["doc_id", "node"])
              .select("node", "text", F.explode("cells").alias("place")))
     return stored(pairs.groupBy("cell").cogroup(texts.groupBy("place"))
                   .applyInArrow(compare, "a binary, b binary, alike boolean"), "compared")
@@ -223,7 +245,7 @@ def _starred(groups: DataFrame, threshold: float) -> DataFrame:
     found, left = [], groups.where(F.col("size") > LARGE)
     for _ in range(CENTRES):
         met = left.groupBy("node").agg(F.sum("size").alias("met"))
-        centre = F.max_by(F.struct("node", "even", "odd", "weight", "shingles"), F.struct("met", "node")).alias("centre")
+        centre = F.max_by(F.struct("node", *KEPT), F.struct("met", "node")).alias("centre")
         centres = left.join(met, "node").groupBy("mark").agg(centre).select("mark", "centre.*")
         tried = (left.alias("one").join(centres.alias("other"), "mark").where("one.node <> other.node")
                  .select("one.*", F.col("other.node").alias("centre"), may_be_alike("one", "other", threshold).alias("near")).checkpoint())
