@@ -31,9 +31,12 @@ def leading_number(text: Column) -> Column:
 
 def truncated_integer(text: Column) -> Column:
     """The leading number truncated toward zero, as a long; null beyond a
-    long's range. Every digit counts, so this does not go through a double."""
+    long's range. Every digit counts, so this does not go through a double,
+    and digits after the point are cut off before any rounding."""
     token = F.regexp_extract(F.trim(text), _LEADING_NUMBER, 0)
-    return F.when(token != "", token.try_cast("decimal(38,10)").try_cast("long"))
+    whole = F.regexp_replace(F.regexp_replace(token, "[.].*$", ""), "^([+-]?)$", "$10")
+    scaled = token.try_cast("decimal(38,18)").try_cast("long")
+    return F.when(token != "", F.when(token.rlike("[eE]"), scaled).otherwise(whole.try_cast("long")))
 
 
 def json_string(text: Column) -> Column:

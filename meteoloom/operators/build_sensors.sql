@@ -10,11 +10,8 @@ named AS (
     CASE ch.provider WHEN 'toa5' THEN 'Logger Station' WHEN 'hobo_portal' THEN 'Station' WHEN 'swob' THEN 'Station'
       WHEN 'toa5_archive' THEN 'Archive Historical Weather Station' WHEN 'energy_workbook' THEN 'Historical Energy Usage' END
       || ' ' || ch.station_key || ' ' || ch.channel AS ds_name,
-    CASE ch.provider WHEN 'toa5' THEN 'Logger Station' WHEN 'hobo_portal' THEN 'Portal Station' WHEN 'swob' THEN 'Synoptic Station'
-      WHEN 'toa5_archive' THEN 'Archive Historical Weather Station' WHEN 'energy_workbook' THEN 'Historical Energy Usage' END
-      || ' ' || ch.station_key || ' ' || ch.channel AS ds_description,
     s.procedure_url
   FROM ch LEFT JOIN s ON s.provider = ch.provider AND s.station_key = ch.station_key)
-SELECT provider, station_key, channel, ds_name || ' Sensor' AS name, ds_description || ' Sensor' AS description,
+SELECT provider, station_key, channel, ds_name || ' Sensor' AS name, ds_name || ' Sensor' AS description,
        'application/pdf' AS encoding_type, coalesce(procedure_url, 'http://example.org/unknown') AS metadata
 FROM named

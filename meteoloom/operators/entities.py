@@ -64,13 +64,15 @@ def _channels_with_names(headers: DataFrame) -> DataFrame:
             .withColumn("ds_description", profiles.datastream_description(F.col("provider"), F.col("station_key"), F.col("channel"))))
 
 
-def build_sensors(headers: DataFrame, stations: DataFrame) -> DataFrame:
-    """One Sensor per station channel, named after its Datastream."""
+def build_sensors(headers: DataFrame, stations: DataFrame, full_description: bool = False) -> DataFrame:
+    """One Sensor per station channel, named after its Datastream. Its
+    description is its name, or with ``full_description`` the Datastream's
+    description, which Sensors already on a service have."""
     procedures = latest_stations(stations).select(*STATION, "procedure_url")
     ch = _channels_with_names(headers).join(procedures, list(STATION), "left")
     return ch.select(*STATION, "channel",
                      F.concat(F.col("ds_name"), F.lit(" Sensor")).alias("name"),
-                     F.concat(F.col("ds_description"), F.lit(" Sensor")).alias("description"),
+                     F.concat(F.col("ds_description" if full_description else "ds_name"), F.lit(" Sensor")).alias("description"),
                      F.lit(profiles.SENSOR_ENCODING).alias("encoding_type"),
                      F.coalesce(F.col("procedure_url"), F.lit(profiles.UNKNOWN_PROCEDURE)).alias("metadata"))
 

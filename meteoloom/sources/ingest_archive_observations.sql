@@ -25,15 +25,15 @@ rows AS (
   FROM named n, unnest(n.lines) WITH ORDINALITY AS u(line, idx)
   WHERE NOT n.whole OR u.idx >= 5),
 timed AS (
-  SELECT r.*, CAST(try_strptime(r.all_cells[1] || ' ' || coalesce(o.utc_offset, '+00:00'), ['%Y-%m-%d %H:%M:%S %z', '%Y-%m-%d %H:%M %z']) AS TIMESTAMP) AS ts
+  SELECT r.*, CAST(try_strptime(r.all_cells[1] || ' ' || coalesce(o.utc_offset, '-07:00'), ['%Y-%m-%d %H:%M:%S %z', '%Y-%m-%d %H:%M %z']) AS TIMESTAMP) AS ts
   FROM rows r LEFT JOIN offs o ON o.station_key = r.station_key),
 cells AS (
   SELECT provider, station_key, names[p + 1] AS property, ts AS phenomenon_time,
          CASE WHEN all_cells[p + 1] = 'NAN' THEN NULL ELSE all_cells[p + 1] END AS result,
-         fetched_at, byte_offset, line_no, doc_id
+         fetched_at, byte_offset, line_no, doc_id, p
   FROM timed, unnest(generate_series(1, len(names) - 1)) AS g(p)
   WHERE ts IS NOT NULL AND len(names) > 1)
 SELECT provider, station_key, property, phenomenon_time, result FROM (
   SELECT *, row_number() OVER (PARTITION BY provider, station_key, property, phenomenon_time
-                               ORDER BY fetched_at DESC, byte_offset DESC, line_no DESC, doc_id DESC) AS rn
+                               ORDER BY fetched_at DESC, byte_offset DESC, line_no DESC, doc_id DESC, p DESC) AS rn
   FROM cells WHERE property <> 'TIMESTAMP') WHERE rn = 1

@@ -27,13 +27,13 @@ lines AS (
   FROM named n, unnest(n.lines) WITH ORDINALITY AS u(line, idx)
   WHERE n.byte_offset > 0 OR u.idx >= 5),
 timed AS (
-  SELECT l.*, CAST(try_strptime(l.all_cells[1] || ' ' || coalesce(o.utc_offset, '+00:00'),
+  SELECT l.*, CAST(try_strptime(l.all_cells[1] || ' ' || coalesce(o.utc_offset, '-06:00'),
                                 '%m/%d/%y %H:%M:%S %z') AS TIMESTAMP) AS ts
   FROM lines l LEFT JOIN offs o ON o.station_key = l.station_key),
 cells AS (
   SELECT station_key, names[p + 1] AS property, ts AS phenomenon_time,
          CASE WHEN all_cells[p + 1] = '' THEN NULL ELSE all_cells[p + 1] END AS result,
-         fetched_at, byte_offset, line_no, doc_id
+         fetched_at, byte_offset, line_no, doc_id, p
   FROM timed, unnest(generate_series(1, len(names) - 1)) AS g(p)
   WHERE ts IS NOT NULL AND len(names) > 1),
 chs AS (
@@ -45,5 +45,5 @@ matched AS (
     ON c.station_key = p.station_key AND contains(p.property, c.name))
 SELECT 'hobo_portal' AS provider, station_key, property, phenomenon_time, result FROM (
   SELECT c.*, row_number() OVER (PARTITION BY c.station_key, c.property, c.phenomenon_time
-                                 ORDER BY fetched_at DESC, byte_offset DESC, line_no DESC, doc_id DESC) AS rn
+                                 ORDER BY fetched_at DESC, byte_offset DESC, line_no DESC, doc_id DESC, p DESC) AS rn
   FROM cells c JOIN matched m ON m.station_key = c.station_key AND m.property = c.property) WHERE rn = 1

@@ -163,7 +163,8 @@ def logger_observations(docs: DataFrame, files: DataFrame | None, stations: Data
     Times get the station's fixed offset; sentinels become null; columns
     named TIMESTAMP are not observations. Among rows with the same key the
     greatest (fetched_at, byte_offset, line_no) wins; two documents fetched at
-    the same instant are told apart by ``doc_id``, the later record winning.
+    the same instant are told apart by ``doc_id``, the later record winning, and
+    columns of one name by their position, the last one winning.
     """
     ld = with_names(logger_documents(docs, (provider,)), files)
     rows = data_lines(ld)
@@ -177,7 +178,7 @@ def logger_observations(docs: DataFrame, files: DataFrame | None, stations: Data
         good = good.filter(interval.contains(F.col("phenomenon_time")))
     cells = long_cells(good).filter(F.col("property") != profiles.TIMESTAMP_COLUMN)
     cells = cells.withColumn("result", without_sentinel(F.col("provider"), F.col("result")))
-    winner = F.max(F.struct("fetched_at", "byte_offset", "line_no", "doc_id", "result")).alias("w")
+    winner = F.max(F.struct("fetched_at", "byte_offset", "line_no", "doc_id", "position", "result")).alias("w")
     observations = (cells.groupBy("provider", "station_key", "property", "phenomenon_time").agg(winner)
                     .select("provider", "station_key", "property", "phenomenon_time", F.col("w.result").alias("result")))
     return LoggerIngest(observations, rejects, file_cursors(ld))
