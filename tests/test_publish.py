@@ -2,15 +2,23 @@
 transport's response handling, and a stream that never sends twice."""
 
 import datetime as dt
+import json
+import sys
 import uuid
+from pathlib import Path
+from urllib.parse import quote_plus
 
 import pandas as pd
+import pytest
+from pyspark import cloudpickle
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from meteoloom.plans.publish import observation_requests
 from meteoloom.sinks.service import Delivery, HttpTransport, id_from_link
 from meteoloom.streaming import ingest, publish
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])   # executors cannot import this module
 UTC = dt.timezone.utc
 PLAN_SCHEMA = ("provider string, station_key string, property string, phenomenon_time timestamp, "
                "datastream_iot_id long, result_json string, outcome string, existing_iot_id long")
@@ -120,6 +128,55 @@ def test_stream_never_sends_twice(spark, scratch):
     assert sent == [("PATCH", "Observations(500)", 1, '"1.5"'), ("POST", "Datastreams(11)/Observations", 2, '"2.0"')]
 
 
+class ServiceInAFolder(HttpTransport):
+    """Keeps each posted observation as a file (made up for the test), so that
+    all processes see one service."""
+
+    def request(self, method, url, body=None, headers=None):
+        folder = Path(self.base_url.removeprefix("folder:"))
+        if method == "POST":
+            (folder / uuid.uuid4().hex).write_text(body)
+            return 201, {"Location": "http://svc/Observations(1)"}, b""
+        held = [json.loads(f.read_text())["phenomenonTime"] for f in folder.iterdir()]
+        found = any(quote_plus(time) in url for time in held)
+        return 200, {}, b'{"value": [{"@iot.id": 1}]}' if found else b'{"value": []}'
+
+
+class StopsAfterSending(Delivery):
+    """Sends ``first`` requests of a delivery and stops before they are recorded."""
+    first = 0
+
+    def __call__(self, spark, requests, name=None, resumed=False):
+        super().__call__(spark, requests.orderBy("phenomenon_time").limit(self.first), name, resumed)
+        raise RuntimeError("stopped between sending and recording")
+
+
+@pytest.mark.parametrize("first", [0, 2, 3])
+def test_a_stream_that_stops_while_sending_posts_every_reading_once(spark, scratch, first):
+    run = Path(scratch) / uuid.uuid4().hex
+    (run / "service").mkdir(parents=True)
+    headers = spark.createDataFrame([(1, "swob", "S1", "u", 0, 0, "air_temp", "C", None)], HEADERS_SCHEMA)
+    entities = spark.createDataFrame([
+        (10, "Thing", None, "Synoptic Station S1", "Synoptic Weather Station S1", '{"properties": {}}'),
+        (11, "Datastream", 10, "Station S1 air_temp", "Synoptic Station S1 air_temp", "{}")], ENTITY_SCHEMA)
+    spark.createDataFrame([(h, "swob", "S1", "air_temp", t(h), f"{h}.5", 1, 0, 0, h) for h in (1, 2, 3)], LOG_SCHEMA) \
+        .coalesce(1).write.parquet(f"{run}/log")
+    service = ServiceInAFolder(f"folder:{run}/service")
+    stopping = StopsAfterSending(transport=service, partitions=2)
+    stopping.first = first
+    ctx = publish.PublishContext(headers, entities, spark.createDataFrame([], TRIPLE_SCHEMA), spark.createDataFrame([], STA_OBS_SCHEMA),
+                                 f"{run}/state", f"{run}/ledger", stopping)
+    with pytest.raises(StreamingQueryException):
+        publish.start_publish(ingest.read_log_stream(spark, f"{run}/log"), ctx, f"{run}/ck").awaitTermination()
+    assert len(list((run / "service").iterdir())) == first
+    ctx.delivery = Delivery(transport=service, partitions=2)
+    publish.start_publish(ingest.read_log_stream(spark, f"{run}/log"), ctx, f"{run}/ck").awaitTermination()
+    posted = [json.loads(f.read_text())["result"] for f in (run / "service").iterdir()]
+    assert sorted(posted) == ["1.5", "2.5", "3.5"]
+    recorded = publish.read_ledger(spark, ctx.ledger).collect()
+    assert len(recorded) == 3 and all(r.error is None and r.iot_id == 1 for r in recorded)
+
+
 class ServiceWithOneObservation(HttpTransport):
     """Holds one observation already (made up for the test); counts POSTs."""
     posts = 0
@@ -207,7 +264,6 @@ class _FakeConnection:
 
 def test_connections_are_kept_alive(monkeypatch):
     import http.client
-    import pytest
     monkeypatch.setattr(http.client, "HTTPConnection", _FakeConnection)
     _FakeConnection.opened = []
     t = HttpTransport("http://svc/v1.1")
