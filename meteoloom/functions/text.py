@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Comma not inside a double-quoted field.
-_CSV_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field with the comma before it: quoted runs, plain text, or a quote that is
+# never closed. No character is given back, so long lines take linear time.
+_CSV_FIELD = ',((?:"[^"]*+"|[^,"]++|"(?=[^"]*+$))*+)'
 
 
 def body_lines(content: Column) -> Column:
@@ -28,7 +29,7 @@ def unquote(cell: Column) -> Column:
 
 def csv_cells(line: Column) -> Column:
     """Fields of one comma-separated line, quotes removed."""
-    return F.transform(F.split(line, _CSV_SPLIT), unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), F.lit(1)), unquote)
 
 
 def tab_cells(line: Column) -> Column:

@@ -11,7 +11,7 @@ import logging
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteoloom.functions import profiles
@@ -26,6 +26,7 @@ from meteoloom.operators import metadata as meta
 from meteoloom.operators import payloads
 from meteoloom.operators.joins import measured_side
 from meteoloom.plans import discover as disc
+from meteoloom.plans import increments
 from meteoloom.plans import ingest as ing
 from meteoloom.plans import publish as pub
 from meteoloom.session import fresh_dir, use_utc
@@ -583,6 +584,24 @@ def ingest_mixed_providers(spark: SparkSession, root: str, table: str | None = N
         docs.unpersist()
 
 
+def fetch_logger_increments_chunked(spark: SparkSession, root: str, piece_bytes: int = increments.PIECE_BYTES,
+                                    table: str | None = None, cursors: str | None = None,
+                                    rejects: str | None = None) -> DataFrame:
+    """Poll the live logger files through all versions that their hosts served
+    and return the observation table. Each poll reads only the bytes that the
+    files have gained, in pieces of bounded size (see
+    :func:`meteoloom.plans.increments.poll_logger_files`)."""
+    t = _tables(spark, root)
+    history = Window.partitionBy("uri").orderBy("served_from", "version_id")
+    versions = t.remote_files.filter(F.col("provider") == profiles.TOA5).withColumn("poll", F.row_number().over(history))
+    table, cursors = table or fresh_dir(spark, "observations"), cursors or fresh_dir(spark, "file-cursors")
+    rejects = rejects or fresh_dir(spark, "rejected-lines")
+    last = versions.agg(F.max("poll")).first()[0] or 0   # a file's versions, not files
+    for poll in range(1, last + 1):
+        increments.poll_logger_files(spark, versions.filter(F.col("poll") == poll), t.weather_stations, table, cursors, rejects, piece_bytes)
+    return store.read_store(spark, table).select(*ing.OBS)
+
+
 def union_sources(spark: SparkSession, root: str) -> DataFrame:
     """Long rows of all logger, archive and portal documents, no dedup."""
     t = _tables(spark, root)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = (
     "observation_log", "weather_stations", "station_registry", "channel_headers",
     "source_files", "raw_documents", "workbook_cells", "vocab_triples",
-    "sta_entities", "sta_observations", "metadata_patches",
+    "sta_entities", "sta_observations", "metadata_patches", "remote_files",
 )
 
 
