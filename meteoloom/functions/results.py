@@ -29,6 +29,13 @@ def leading_number(text: Column) -> Column:
     return F.when(token != "", token.try_cast("double"))
 
 
+def finite_number(text: Column) -> Column:
+    """The number that the text is as a whole, apart from spaces around it;
+    null for any other text and for numbers too large for a double."""
+    number = F.when(F.trim(text).rlike(_LEADING_NUMBER + r"\z"), leading_number(text))
+    return F.when(F.abs(number) < float("inf"), number)
+
+
 def truncated_integer(text: Column) -> Column:
     """The leading number truncated toward zero, as a long; null beyond a
     long's range. Every digit counts, so this does not go through a double,

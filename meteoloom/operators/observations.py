@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteoloom.functions.results import leading_number, truncated_integer, without_sentinel
+from meteoloom.functions.results import finite_number, leading_number, truncated_integer, without_sentinel
 from meteoloom.functions import profiles
 
 OBS_KEY = ("provider", "station_key", "property", "phenomenon_time")
@@ -73,3 +73,12 @@ def coerce_results(df: DataFrame, type_col: str = "observation_type",
             .withColumn("result_double", F.when(is_measure, leading_number(value)))
             .withColumn("result_long", F.when(is_count, truncated_integer(value)))
             .withColumn("result_text", F.when(~is_measure & ~is_count, value)))
+
+
+def harmonize(current: DataFrame, names: DataFrame) -> DataFrame:
+    """``current`` observations under the shared names and units in ``names``
+    (one row per station and property; others are left out). ``value`` is the
+    result where the whole text is a finite decimal number, else null."""
+    value = finite_number(F.col("result")).alias("value")
+    return (current.join(names, ["provider", "station_key", "property"])
+            .select("provider", "station_key", "property", "phenomenon_time", "observed_property", "unit_name", "unit_symbol", value))

@@ -149,3 +149,17 @@ def reconcile_observed_properties(props: DataFrame, entities: DataFrame) -> Data
             & F.col("definition").eqNullSafe(F.col("ex_definition")))
     outcome = F.when(F.col("iot_id").isNull(), "create").when(same, "reuse").otherwise("update")
     return j.withColumn("outcome", outcome)
+
+
+def unsound_observations(held: DataFrame, routed: DataFrame) -> DataFrame:
+    """Service observations that are a ``duplicate`` of one with a smaller id
+    for the same Datastream and instant (``kept_iot_id``), or an ``orphan``:
+    the first of their instant, but with no ``routed`` current reading."""
+    instant = ["datastream_iot_id", "phenomenon_time"]
+    first = held.groupBy(*instant).agg(F.min("iot_id").alias("first"))
+    backed = routed.filter(F.col("datastream_iot_id").isNotNull()).select(*instant).distinct().withColumn("backed", F.lit(True))
+    known = first.join(backed, instant, "left")
+    copy = F.col("iot_id") > F.col("first")
+    return (held.join(known, instant).filter(copy | F.col("backed").isNull())
+            .select("iot_id", *instant, F.when(copy, "duplicate").otherwise("orphan").alias("finding"),
+                    F.when(copy, F.col("first")).alias("kept_iot_id")))

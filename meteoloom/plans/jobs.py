@@ -50,6 +50,14 @@ def _tables(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
+def _set_apart(spark: SparkSession, rows: DataFrame, path: str | None, name: str) -> None:
+    """Store what a job leaves out, with the reason, at ``path`` (a fresh
+    folder under the shared checkpoint folder when not given)."""
+    path = path or fresh_dir(spark, name)
+    rows.write.mode("overwrite").parquet(path)
+    _log.info("%s stored at %s", name.replace("-", " "), path)
+
+
 # ---------------------------------------------------------------- observations
 
 def latest_observations(spark: SparkSession, root: str) -> DataFrame:
@@ -95,6 +103,18 @@ def coerce_results(spark: SparkSession, root: str) -> DataFrame:
     return typed.select("obs_seq", "observation_type", "result_double", "result_long", "result_text")
 
 
+def harmonize_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Current readings of all stations as one analysis table, with shared
+    property names, units and numeric values."""
+    t = _tables(spark, root)
+    labels = voc.lookup_observed_property(t.channel_headers, t.vocab_triples).select("provider", "channel", "label")
+    units = voc.lookup_unit(t.channel_headers, t.vocab_triples).select("provider", "channel", "unit_name", "unit_symbol")
+    names = (ch.match_channels(t.observation_log, t.channel_headers).filter(F.col("channel").isNotNull())
+             .join(labels, ["provider", "channel"], "left").join(units, ["provider", "channel"], "left")
+             .withColumn("observed_property", F.coalesce("label", "channel")))
+    return obs.harmonize(obs.latest_observations(t.observation_log), measured_side(names, "property-names"))
+
+
 # ---------------------------------------------------------------- channels
 
 def match_channels(spark: SparkSession, root: str) -> DataFrame:
@@ -103,12 +123,14 @@ def match_channels(spark: SparkSession, root: str) -> DataFrame:
     return ch.match_channels(t.observation_log, t.channel_headers)
 
 
-def keep_known_properties(spark: SparkSession, root: str) -> DataFrame:
-    """Log rows whose property matches a channel of their station."""
+def keep_known_properties(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    """Log rows whose property matches a channel of their station. The other
+    properties are stored at ``rejects`` with their row counts."""
     t = _tables(spark, root)
     log = t.observation_log.select("obs_seq", "provider", "station_key", "property", "phenomenon_time", "result")
-    kept = ch.keep_known_properties(log, t.channel_headers).kept
-    return kept.select("obs_seq", "provider", "station_key", "property", "phenomenon_time", "result", "channel")
+    found = ch.keep_known_properties(log, t.channel_headers)
+    _set_apart(spark, found.dropped.withColumn("reason", F.lit("no matching channel")), rejects, "unknown-properties")
+    return found.kept.select("obs_seq", "provider", "station_key", "property", "phenomenon_time", "result", "channel")
 
 
 def filter_channels(spark: SparkSession, root: str, allowed: list[str] | None = None,
@@ -178,9 +200,12 @@ def build_things(spark: SparkSession, root: str) -> DataFrame:
     return ent.build_things(_tables(spark, root).weather_stations)
 
 
-def build_locations(spark: SparkSession, root: str) -> DataFrame:
-    """The Location wanted for each station with a position."""
-    return ent.build_locations(_tables(spark, root).weather_stations).rows
+def build_locations(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    """The Location wanted for each station with a position. Stations without
+    one are stored at ``rejects``."""
+    found = ent.build_locations(_tables(spark, root).weather_stations)
+    _set_apart(spark, found.errors.withColumnRenamed("rule", "reason"), rejects, "stations-without-coordinates")
+    return found.rows
 
 
 def build_sensors(spark: SparkSession, root: str) -> DataFrame:
@@ -292,6 +317,13 @@ def publish_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
     return pub.outcome_counts(_plan(t, REPORT_WEEK, None, REPORT_BLOCKED))
 
 
+def audit_service_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Observations on the service that should not stand: later copies for one
+    Datastream and instant, and those that no current reading backs."""
+    t = _tables(spark, root)
+    return rec.unsound_observations(t.sta_observations, pub.route_observations(t.observation_log, t.channel_headers, t.sta_entities))
+
+
 def sync_summary(spark: SparkSession, root: str) -> DataFrame:
     """Publication outcome counts per station over the whole time span."""
     t = _tables(spark, root)
@@ -385,10 +417,13 @@ def discover_archive_metadata(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- portal
 
-def hobo_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Reading rows of portal TSV bodies (bad times left out)."""
+def hobo_readings(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    """Reading rows of portal TSV bodies. Lines with bad times are stored at
+    ``rejects``."""
     t = _tables(spark, root)
-    return portal.hobo_readings(t.raw_documents, t.weather_stations).rows
+    found = portal.hobo_readings(t.raw_documents, t.weather_stations)
+    _set_apart(spark, found.rejects, rejects, "rejected-lines")
+    return found.rows
 
 
 def assign_sections(spark: SparkSession, root: str) -> DataFrame:
@@ -442,22 +477,46 @@ def station_registry_table(spark: SparkSession, root: str) -> DataFrame:
     return bulletin.station_registry_table(_tables(spark, root).station_registry)
 
 
-def swob_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Latest-bulletin URLs to fetch."""
-    return bulletin.swob_requests(_tables(spark, root).station_registry).rows
+def swob_requests(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    """Latest-bulletin URLs to fetch. Registry rows of an unknown station type
+    are stored at ``rejects``."""
+    found = bulletin.swob_requests(_tables(spark, root).station_registry)
+    _set_apart(spark, found.errors, rejects, "unknown-station-types")
+    return found.rows
 
 
-def enrich_from_registry(spark: SparkSession, root: str) -> DataFrame:
-    """Registry columns of each bulletin station."""
+def enrich_from_registry(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    """Registry columns of each bulletin station. Stations without a registry
+    row are stored at ``rejects`` too."""
     t = _tables(spark, root)
     keys = t.weather_stations.filter(F.col("provider") == "swob").select("station_key").distinct()
-    return bulletin.enrich_from_registry(keys, t.station_registry).rows
+    found = bulletin.enrich_from_registry(keys, t.station_registry)
+    _set_apart(spark, found.errors, rejects, "stations-without-registry-row")
+    return found.rows
+
+
+def discover_bulletin_metadata(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    """Bulletin stations' channels with registry name and position. Stations
+    without a registry row are stored at ``rejects`` too."""
+    t = _tables(spark, root)
+    found = bulletin.discover_bulletin_metadata(t.raw_documents, t.station_registry)
+    _set_apart(spark, found.errors, rejects, "stations-without-registry-row")
+    return found.rows
 
 
-def discover_bulletin_metadata(spark: SparkSession, root: str) -> DataFrame:
-    """Bulletin stations' channels with registry name and position."""
+def fetch_latest_bulletins(spark: SparkSession, root: str, table: str | None = None, rejects: str | None = None) -> DataFrame:
+    """Fetch the registry stations' latest bulletins, each version that the
+    host served, and return the observation table they are folded into. What
+    could not be used is stored under ``rejects``: URLs that serve nothing
+    (``unavailable``), bodies that do not parse (``malformed``) and stations
+    of an unknown type (``unknown_types``)."""
     t = _tables(spark, root)
-    return bulletin.discover_bulletin_metadata(t.raw_documents, t.station_registry).rows
+    table, rejects = table or fresh_dir(spark, "observations"), rejects or fresh_dir(spark, "bulletin-rejects")
+    found = bulletin.served_bulletins(t.remote_files, t.station_registry)
+    for name, rows in (("unavailable", found.unavailable), ("malformed", found.malformed), ("unknown_types", found.unknown_types)):
+        _set_apart(spark, rows, f"{rejects}/{name}", f"{name}-bulletins")
+    store.fold_log_rows(spark, found.rows, table, ("fetched_at", "doc_id", "ordinal"))
+    return store.read_store(spark, table).select(*ing.OBS)
 
 
 # ---------------------------------------------------------------- workbooks
@@ -480,10 +539,13 @@ def discover_workbook_metadata(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- files
 
-def file_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Listed data files of every station."""
+def file_manifest(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    """Listed data files of every station. Files that could not be listed are
+    stored at ``rejects``."""
     t = _tables(spark, root)
-    return src_files.file_manifest(t.source_files, t.weather_stations).rows
+    found = src_files.file_manifest(t.source_files, t.weather_stations)
+    _set_apart(spark, found.warnings, rejects, "missing-files")
+    return found.rows
 
 
 def plan_increments(spark: SparkSession, root: str) -> DataFrame:
@@ -502,11 +564,13 @@ def _stored(spark: SparkSession, observations: DataFrame, table: str | None) ->
 
 
 def ingest_logger_observations(spark: SparkSession, root: str, table: str | None = None,
-                               cursors: str | None = None) -> DataFrame:
+                               cursors: str | None = None, rejects: str | None = None) -> DataFrame:
     """Live logger bodies -> stored UTC observations; then each file's header
-    and next byte are saved in the cursor table at ``cursors``."""
+    and next byte are saved in the cursor table at ``cursors``. Lines with bad
+    times are stored at ``rejects``."""
     t = _tables(spark, root)
     out = ing.ingest_logger(t.raw_documents, t.source_files, t.weather_stations)
+    _set_apart(spark, out.rejects, rejects, "rejected-lines")
     stored = _stored(spark, out.observations, table)
     save_cursors(spark, out.cursors, cursors or fresh_dir(spark, "file-cursors"))
     return stored
@@ -550,10 +614,13 @@ def ingest_portal_observations(spark: SparkSession, root: str, table: str | None
     return stored
 
 
-def ingest_bulletin_observations(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """XML bulletins -> stored observations, corrections replacing."""
-    t = _tables(spark, root)
-    return _stored(spark, ing.ingest_bulletins(t.raw_documents).observations, table)
+def ingest_bulletin_observations(spark: SparkSession, root: str, table: str | None = None,
+                                 rejects: str | None = None) -> DataFrame:
+    """XML bulletins -> stored observations, corrections replacing. Malformed
+    bodies are stored at ``rejects``."""
+    out = ing.ingest_bulletins(_tables(spark, root).raw_documents)
+    _set_apart(spark, out.rejects, rejects, "malformed-bulletins")
+    return _stored(spark, out.observations, table)
 
 
 def ingest_archive_observations(spark: SparkSession, root: str, table: str | None = None,
@@ -570,8 +637,10 @@ def ingest_workbook_observations(spark: SparkSession, root: str, table: str | No
     return _stored(spark, ing.ingest_workbooks(t.workbook_cells, t.weather_stations).observations, table)
 
 
-def ingest_mixed_providers(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Every provider's reader over the mixed document table -> one store."""
+def ingest_mixed_providers(spark: SparkSession, root: str, table: str | None = None,
+                           rejects: str | None = None) -> DataFrame:
+    """Every provider's reader over the mixed document table -> one store. Bad
+    lines and bodies and unknown providers are stored at ``rejects``."""
     t = _tables(spark, root)
     # One pass over the documents: the readers of all providers share one
     # persisted copy (spilled to disk when large, rebuilt from the source if
@@ -579,6 +648,7 @@ def ingest_mixed_providers(spark: SparkSession, root: str, table: str | None = N
     docs = t.raw_documents.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         out = ing.ingest_mixed(docs, t.workbook_cells, t.source_files, t.channel_headers, t.weather_stations)
+        _set_apart(spark, out.rejects, rejects, "rejected-documents")
         return _stored(spark, out.observations, table)
     finally:
         docs.unpersist()
