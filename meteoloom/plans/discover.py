@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoloom.functions import profiles
-from meteoloom.sources import logger, portal
+from meteoloom.sources import bulletin, logger, portal, workbook
 
 STATION = ("provider", "station_key")
 
@@ -93,3 +95,33 @@ def discover_portal_metadata(docs: DataFrame) -> DataFrame:
     return out.select(F.lit(profiles.PORTAL).alias("provider"), "station_key", F.col("ordinal").cast("int"),
                       F.col("name").alias("channel"), F.col("attributes")["Units"].alias("units"),
                       F.col("attributes")["Serial number"].alias("serial"), "transceiver_id", "logger_serial")
+
+
+def station_records(channels: DataFrame) -> DataFrame:
+    """One metadata record per station from the ``channels`` that one provider's
+    discovery found: name, position, offset, channel list, and as ``details``
+    (JSON) all else that the discovery tells about the station as a whole."""
+    own = {"provider", "station_key", "ordinal", "channel", "units", "process", "serial"}
+    about = [column for column in channels.columns if column not in own]
+
+    def told(column: str, kind: str, default: Column | None = None) -> Column:
+        value = F.max(column) if column in about else F.lit(None) if default is None else default
+        return value.cast(kind)
+    listed = F.array_sort(F.collect_list(F.struct("ordinal", F.col("channel").alias("name"), "units")))
+    return channels.groupBy(*STATION).agg(
+        profiles.station_name(F.first("provider"), F.first("station_key")).alias("name"),
+        told("latitude", "double").alias("latitude"), told("longitude", "double").alias("longitude"),
+        told("elevation", "double").alias("elevation"), told("utc_offset", "string").alias("utc_offset"),
+        told("procedure", "string").alias("procedure_url"), F.count("*").alias("channel_count"),
+        F.transform(listed, lambda one: F.struct(one["name"].alias("name"), one["units"].alias("units"))).alias("channels"),
+        F.to_json(F.first(F.struct(*about))).alias("details"))
+
+
+def all_station_records(docs: DataFrame, cells: DataFrame, registry: DataFrame) -> DataFrame:
+    """The metadata record of every provider's stations."""
+    energy = (workbook.discover_workbook_metadata(cells)
+              .withColumn("latitude", F.lit(profiles.DEFAULT_LATITUDE)).withColumn("longitude", F.lit(profiles.DEFAULT_LONGITUDE))
+              .withColumn("utc_offset", F.lit(profiles.DEFAULT_UTC_OFFSET[profiles.WORKBOOK])))
+    found = [discover_logger_metadata(docs), discover_archive_metadata(docs), discover_portal_metadata(docs),
+             bulletin.discover_bulletin_metadata(docs, registry).rows, energy]
+    return reduce(DataFrame.unionByName, map(station_records, found))

@@ -32,6 +32,7 @@ from meteoloom.plans import publish as pub
 from meteoloom.session import fresh_dir, use_utc
 from meteoloom.sinks import observation_store as store
 from meteoloom.sinks.cursors import save_cursors
+from meteoloom.sinks.station_store import store_stations
 from meteoloom.sources import bulletin, logger, portal, workbook
 from meteoloom.sources import files as src_files
 from meteoloom.sources.tables import Tables
@@ -504,6 +505,20 @@ def discover_bulletin_metadata(spark: SparkSession, root: str, rejects: str | No
     return found.rows
 
 
+def store_station_metadata(spark: SparkSession, root: str, metadata: str | None = None, overwrite: bool = False,
+                           rejects: str | None = None) -> DataFrame:
+    """Discover the metadata of every provider's stations and store one record
+    for each at ``metadata``. Stations stored before stay as they are, edits by
+    hand included, unless ``overwrite`` is set. Bulletin stations without a
+    registry row are stored at ``rejects`` too."""
+    t = _tables(spark, root)
+    found = disc.all_station_records(t.raw_documents, t.workbook_cells, t.station_registry)
+    unknown = bulletin.discover_bulletin_metadata(t.raw_documents, t.station_registry).errors
+    _set_apart(spark, unknown, rejects, "stations-without-registry-row")
+    table = store_stations(spark, found, metadata or fresh_dir(spark, "station-records"), overwrite)
+    return table.drop("details")
+
+
 def fetch_latest_bulletins(spark: SparkSession, root: str, table: str | None = None, rejects: str | None = None) -> DataFrame:
     """Fetch the registry stations' latest bulletins, each version that the
     host served, and return the observation table they are folded into. What

@@ -24,6 +24,19 @@ class Snapshot:
     observations: DataFrame   # iot_id, datastream_iot_id, phenomenon_time, result_time, result
 
 
+class IncompleteSnapshot(RuntimeError):
+    """Some pages of the service could not be read. What is missing would look
+    like entities that the service lacks, and be created again."""
+
+
+def _complete(pages: DataFrame) -> DataFrame:
+    """``pages``, if none of them failed."""
+    failed = pages.filter(F.col("error").isNotNull()).select("scope", "page", "error")
+    if some := failed.limit(5).collect():
+        raise IncompleteSnapshot("; ".join(f"{row.scope}, page {row.page}: {row.error}" for row in some))
+    return pages
+
+
 def _scopes(spark: SparkSession, urls: list[str]) -> DataFrame:
     return spark.createDataFrame([(u,) for u in urls], "scope string")
 
@@ -48,21 +61,19 @@ def observation_scopes(datastreams: DataFrame, base: str, slices: list[tuple[str
 def read_snapshot(spark: SparkSession, base_url: str, transport, partitions: int = 16,
                   slices: list[tuple[str, str]] | None = None) -> Snapshot:
     """Entities and observations of the service at ``base_url``; ``slices``
-    splits each Datastream's observations into time windows."""
+    splits each Datastream's observations into time windows. Raises
+    :class:`IncompleteSnapshot` if a page cannot be read."""
     base = base_url.rstrip("/")
-    top = read_collections(spark, _scopes(spark, [f"{base}/Things", f"{base}/Sensors", f"{base}/ObservedProperties"]),
-                           transport, partitions)
+    top = _complete(read_collections(
+        spark, _scopes(spark, [f"{base}/Things", f"{base}/Sensors", f"{base}/ObservedProperties"]), transport, partitions))
     things = entities_from_pages(top.filter(F.col("scope").endswith("/Things")), "Thing")
     sensors = entities_from_pages(top.filter(F.col("scope").endswith("/Sensors")), "Sensor")
     props = entities_from_pages(top.filter(F.col("scope").endswith("/ObservedProperties")), "ObservedProperty")
-    children = read_collections(
+    children = _complete(read_collections(
         spark, _child_scopes(things, base, "Things", "Locations")
-        .unionByName(_child_scopes(things, base, "Things", "Datastreams")), transport, partitions)
+        .unionByName(_child_scopes(things, base, "Things", "Datastreams")), transport, partitions))
     locations = entities_from_pages(children.filter(F.col("scope").endswith("/Locations")), "Location", "thing")
     datastreams = entities_from_pages(children.filter(F.col("scope").endswith("/Datastreams")), "Datastream", "thing")
-    obs_pages = read_collections(spark, observation_scopes(datastreams, base, slices), transport, partitions)
+    obs_pages = _complete(read_collections(spark, observation_scopes(datastreams, base, slices), transport, partitions))
     entities = things.unionByName(locations).unionByName(sensors).unionByName(props).unionByName(datastreams)
-    errors = top.unionByName(children).unionByName(obs_pages).filter(F.col("error").isNotNull())
-    snapshot = Snapshot(entities, observations_from_pages(obs_pages))
-    snapshot.errors = errors
-    return snapshot
+    return Snapshot(entities, observations_from_pages(obs_pages))

@@ -88,25 +88,27 @@ def _entity_row(value: dict) -> dict:
 
 
 def read_collections(spark: SparkSession, scopes: DataFrame, transport, partitions: int = 16,
-                     max_pages: int | None = None) -> DataFrame:
+                     attempts: int = 3) -> DataFrame:
     """Every entity of every scope (``scope`` column: a collection URL),
-    following next links; one row per entity with its page and position."""
+    following next links; one row per entity with its page and position. A page
+    that fails ``attempts`` times ends its scope with a row that has the error."""
     columns = ["scope", "page", "ordinal", "iot_id", "self_link", "name", "description", "body", "attrs", "error"]
 
     def run(batches):
         for batch in batches:
             for scope in batch["scope"]:
                 url, page = scope, 0
-                while url is not None and (max_pages is None or page < max_pages):
-                    try:
-                        code, doc = transport.get_json(url)
-                    except (OSError, ValueError) as exc:
-                        code, doc = None, None
-                        err = f"{type(exc).__name__}: {exc}"
-                    else:
-                        err = None if code == 200 else f"status {code}"
+                while url is not None:
+                    for _ in range(attempts):
+                        try:
+                            code, doc = transport.get_json(url)
+                            err = None if code == 200 and isinstance(doc, dict) else f"status {code}"
+                        except (OSError, ValueError) as exc:
+                            err = f"{type(exc).__name__}: {exc}"
+                        if err is None:
+                            break
                     if err is not None:
-                        yield pd.DataFrame([{"scope": scope, "page": page, "error": err}], columns=columns)
+                        yield pd.DataFrame([{**dict.fromkeys(columns), "scope": scope, "page": page, "error": err}])
                         break
                     rows = [{"scope": scope, "page": page, "ordinal": i, **_entity_row(v), "error": None}
                             for i, v in enumerate(doc.get("value", []))]
