@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoloom.llm.frames import table
+from meteoloom.llm.frames import free_name, table
 
 SLOTS = 65_537
 SHARDS = tuple(f"shard-{i:03d}" for i in range(256))
@@ -57,7 +57,9 @@ def place(rows: DataFrame, key: str, shards: Sequence[str] = SHARDS, slots: int
               .select(F.col("pos").alias("slot"), F.get(names, F.col("col").cast("int")).alias("shard")))
     others = [F.col(f"`{name}`").cast("string") for name in rows.columns if name != key]
     hashed = F.when(F.col(key).isNotNull(), F.xxhash64(F.col(key))).otherwise(F.xxhash64(F.lit(0), *others))
-    placed = rows.drop("slot", "shard").withColumn("slot", F.pmod(hashed, F.lit(slots)).cast("int"))
+    fresh = free_name(rows, "slot")  # hashed before columns that it reads are replaced
+    placed = rows.withColumn(fresh, F.pmod(hashed, F.lit(slots)).cast("int"))
+    placed = placed.drop(*{"slot", "shard"} - {fresh}).withColumnRenamed(fresh, "slot")
     return placed.join(F.broadcast(lookup), "slot").select(*placed.columns, "shard")
 
 

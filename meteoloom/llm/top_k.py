@@ -12,6 +12,7 @@ Queries and rows meet in blocks of bounded size, so no task holds all of either.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -66,18 +67,19 @@ def bound_block(queries: pa.Table, rows: pa.Table, low: np.ndarray, width: np.nd
 def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: str = "embedding", k: int = K) -> DataFrame:
     """The ``k`` rows with the highest inner product for each query row, other
     than itself: query_id, rank (from 1), the row's key, and score. Ties go to
-    the smaller key. Only vectors of the commonest length take part. Scores are
-    exact for components up to 2**20 after scaling.
+    the smaller key. Vectors are compared with those of their own length, one
+    length after the other. Scores are exact for components up to 2**20 after
+    scaling.
     """
-    spark = vectors.sparkSession
-    exact = whole_numbers(vectors, key, vector)
-    exact = stored(exact, "vectors")
-    sizes = exact.groupBy(F.size("values").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    result = f"query_id bigint, rank int, `{key}` bigint, score bigint"
-    if sizes is None:
-        return spark.createDataFrame([], result)
-    length, count = sizes["size"], sizes["count"]
-    exact = exact.where(F.size("values") == length)
+    exact = stored(whole_numbers(vectors, key, vector), "vectors")
+    sizes = exact.groupBy(F.size("values").alias("size")).agg(F.count("*").alias("rows")).orderBy("size").collect()
+    found = [_nearest_of_length(exact.where(F.size("values") == one.size), one.size, one.rows, is_query, k) for one in sizes]
+    nothing = vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, id bigint, score bigint")
+    return reduce(DataFrame.union, found or [nothing]).withColumnRenamed("id", key)
+
+
+def _nearest_of_length(exact: DataFrame, length: int, count: int, is_query: Column, k: int) -> DataFrame:
+    """The nearest of ``count`` vectors (id, values) that all have one length."""
     edges = exact.agg(*[f(F.get("values", i)).alias(f"{n}{i}") for i in range(length) for n, f in (("a", F.min), ("b", F.max))]).first()
     low = np.array([edges[f"a{i}"] for i in range(length)], float)
     width = np.maximum(1.0, np.array([edges[f"b{i}"] for i in range(length)], float) - low + 1) / CELLS
@@ -117,7 +119,7 @@ def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: s
             .where(F.col("most") >= F.col("last")).select("query_id", "id"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (first.union(read(rest)).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("query_id", "rank", F.col("id").alias(key), "score"))
+            .select("query_id", "rank", "id", "score"))
 
 
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:

@@ -45,6 +45,9 @@ def test_slots_are_shared_evenly_and_mostly_stay(spark, odd):
     placed = sharding.place(odd, "doc_id", names, 1009).collect()
     assert len(placed) == len(ODD_TEXTS) and len({r.shard for r in placed if r.doc_id == 7}) == 1
     assert all(r.shard == names[before[r.slot]] for r in placed)
+    again = sharding.place(odd.selectExpr("*", "'own' AS slot", "1 AS shard"), "doc_id", names, 1009)
+    assert again.columns == ["doc_id", "text", "score", "slot", "shard"] and again.where("shard = 'own'").count() == 0
+    assert {(r.doc_id, r.slot, r.shard) for r in again.collect() if r.doc_id} == {(r.doc_id, r.slot, r.shard) for r in placed if r.doc_id}
 
 
 def test_personal_data_matches_plain_patterns(spark):
@@ -248,6 +251,9 @@ def test_top_k_equals_brute_force(spark):
         wanted += [(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
     assert got == wanted
     assert top_k.nearest(table.limit(0), F.col("id") == 0).count() == 0
+    mixed = table.unionByName(spark.createDataFrame([(1_000, [1.0, 0.0]), (1_001, [0.5, 9.0]), (1_100, [2.0, 0.0])], "vec_id bigint, embedding array<double>"))
+    short = [(1_000, 1, 1_100, 2 * 1_024**2), (1_000, 2, 1_001, 1_024**2 // 2), (1_100, 1, 1_000, 2 * 1_024**2), (1_100, 2, 1_001, 1_024**2)]
+    assert sorted(tuple(r) for r in top_k.nearest(mixed, F.col("id") % 100 == 0, k=5).collect()) == wanted + short
 
 
 def test_digest_of_no_findings(spark, tmp_path):
