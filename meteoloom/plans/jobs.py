@@ -8,7 +8,7 @@ in ``sources``, ``operators``, ``plans``, ``sinks`` and ``streaming``.
 from __future__ import annotations
 
 import logging
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,6 +21,7 @@ from meteoloom.operators import entities as ent
 from meteoloom.operators import observations as obs
 from meteoloom.operators import reconcile as rec
 from meteoloom.operators import stations as st
+from meteoloom.operators import summaries
 from meteoloom.operators import vocabulary as voc
 from meteoloom.operators import metadata as meta
 from meteoloom.operators import payloads
@@ -32,6 +33,7 @@ from meteoloom.plans import publish as pub
 from meteoloom.session import fresh_dir, use_utc
 from meteoloom.sinks import observation_store as store
 from meteoloom.sinks.cursors import save_cursors
+from meteoloom.sinks.json_cache import export_json_cache, read_entries
 from meteoloom.sinks.station_store import store_stations
 from meteoloom.sources import bulletin, logger, portal, workbook
 from meteoloom.sources import files as src_files
@@ -116,6 +118,28 @@ def harmonize_observations(spark: SparkSession, root: str) -> DataFrame:
     return obs.harmonize(obs.latest_observations(t.observation_log), measured_side(names, "property-names"))
 
 
+def summarize_daily_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Each station's readings by property and UTC day: counts, extremes,
+    means and totals, directions averaged as directions."""
+    return summaries.daily_summaries(harmonize_observations(spark, root))
+
+
+def find_sensor_outages(spark: SparkSession, root: str, shortest: timedelta = timedelta(hours=24),
+                        as_of: datetime | None = None) -> DataFrame:
+    """Spells in which a sensor gave no usable reading for a day or longer,
+    those that still last included."""
+    return summaries.sensor_outages(_tables(spark, root).observation_log, shortest, as_of)
+
+
+def export_observation_cache(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write the current observations as one JSON file per station and day
+    below ``folder`` (a fresh one under the shared checkpoint folder when not
+    given), for tools that read such a cache, and return the files' entries."""
+    folder = folder or fresh_dir(spark, "observation-cache")
+    export_json_cache(obs.latest_observations(_tables(spark, root).observation_log), folder)
+    return read_entries(spark, folder)
+
+
 # ---------------------------------------------------------------- channels
 
 def match_channels(spark: SparkSession, root: str) -> DataFrame:
@@ -284,6 +308,23 @@ def route_observations(spark: SparkSession, root: str) -> DataFrame:
     return pub.route_observations(t.observation_log, t.channel_headers, t.sta_entities)
 
 
+def _published(spark: SparkSession, plan: DataFrame, delivery, what: str, one_each: bool = False) -> DataFrame:
+    """Write a publication plan, send what it asks for, report its outcome
+    counts and return it. With ``one_each`` a Datastream gets one request for an
+    instant, even if several properties lead to it."""
+    folder = fresh_dir(spark, "publication")
+    plan.write.mode("overwrite").parquet(f"{folder}/plan")
+    plan = spark.read.parquet(f"{folder}/plan")
+    requests = pub.observation_requests(plan)
+    sent = _outbox_delivery(spark, delivery)(spark, pub.one_request_each(requests) if one_each else requests)
+    counts = pub.outcome_counts(plan)
+    counts.write.mode("overwrite").parquet(f"{folder}/counts")
+    report = {r.outcome: r.n for r in spark.read.parquet(f"{folder}/counts").collect()}   # four rows
+    failed = sent.filter(F.col("error").isNotNull()).count()
+    _log.info("published %s: %s; %d requests failed", what, report, failed)
+    return plan
+
+
 def publish_observations_interval(spark: SparkSession, root: str, interval: str | None = None,
                                   allowed: list[str] | None = None, blocked: list[str] | None = None,
                                   delivery=None) -> DataFrame:
@@ -298,15 +339,7 @@ def publish_observations_interval(spark: SparkSession, root: str, interval: str
     """
     t = _tables(spark, root)
     iv = Interval.parse(interval) if interval else None
-    folder = fresh_dir(spark, "publication")
-    _plan(t, iv, allowed, blocked).write.mode("overwrite").parquet(f"{folder}/plan")
-    plan = spark.read.parquet(f"{folder}/plan")
-    sent = _outbox_delivery(spark, delivery)(spark, pub.observation_requests(plan))
-    counts = pub.outcome_counts(plan)
-    counts.write.mode("overwrite").parquet(f"{folder}/counts")
-    report = {r.outcome: r.n for r in spark.read.parquet(f"{folder}/counts").collect()}   # four rows
-    failed = sent.filter(F.col("error").isNotNull()).count()
-    _log.info("published %s: %s; %d requests failed", iv or "all readings", report, failed)
+    plan = _published(spark, _plan(t, iv, allowed, blocked), delivery, str(iv or "all readings"))
     return plan.select("provider", "station_key", "property", "phenomenon_time", "datastream_iot_id",
                        "result_json", "outcome")
 
@@ -669,6 +702,27 @@ def ingest_mixed_providers(spark: SparkSession, root: str, table: str | None = N
         docs.unpersist()
 
 
+def sync_fetched_observations(spark: SparkSession, root: str, table: str | None = None, rejects: str | None = None,
+                              delivery=None) -> DataFrame:
+    """Carry the fetched documents of all providers through to the service:
+    store their readings in the observation table, then create or update them on
+    the service. Returns each reading's Datastream and outcome.
+
+    Only readings from these documents are sent, not others that the table
+    holds. What cannot be read is stored at ``rejects``."""
+    t = _tables(spark, root)
+    out = ing.ingest_mixed(t.raw_documents, t.workbook_cells, t.source_files, t.channel_headers, t.weather_stations)
+    _set_apart(spark, out.rejects, rejects, "rejected-documents")
+    fetched = fresh_dir(spark, "fetched-observations")
+    out.observations.select(*ing.OBS).write.parquet(fetched)
+    readings = spark.read.parquet(fetched)
+    store.upsert_observations(spark, readings, table or fresh_dir(spark, "observations"))
+    plan = pub.plan_current(readings, t.channel_headers, t.sta_entities, t.vocab_triples, None, None,
+                            rec.first_existing_observations(t.sta_observations), coerced=True)
+    return (_published(spark, plan, delivery, "fetched readings", one_each=True)
+            .select("provider", "station_key", "property", "phenomenon_time", "datastream_iot_id", "outcome"))
+
+
 def fetch_logger_increments_chunked(spark: SparkSession, root: str, piece_bytes: int = increments.PIECE_BYTES,
                                     table: str | None = None, cursors: str | None = None,
                                     rejects: str | None = None) -> DataFrame:
