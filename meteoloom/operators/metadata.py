@@ -2,8 +2,8 @@
 
 A patch is ``(station, key_path, value, mode, written_at)``. Per station and
 key path the last written non-null patch wins; typed columns take numeric
-values, ``datastreams[n].name`` renames channel ``n``, and every other path
-sets a nested key inside the ``properties`` JSON object, keeping siblings
+values, ``datastreams[n].name`` in mode ``override`` renames channel ``n``, and
+every other path sets a nested key inside the ``properties`` JSON object, keeping siblings
 and creating missing parents.
 
 Everything except the nested JSON write is joins and aggregates; the JSON
@@ -27,27 +27,17 @@ NUMERIC_KEYS = ("latitude", "longitude", "elevation")
 RENAME_PATH = r"^datastreams\[([0-9]+)\]\.name$"
 
 
-def set_nested(obj: dict, path: list[str], value, replace: bool) -> None:
-    """Set ``obj[path...] = value``, creating parents; with ``replace`` the
-    first-level key is replaced whole instead of merged into."""
-    if replace:
-        node: object = value
-        for key in reversed(path[1:]):
-            node = {key: node}
-        obj[path[0]] = node
-        return
-    cur = obj
+def set_nested(obj: dict, path: list[str], value) -> None:
+    """Set ``obj[path...] = value``, creating parents and keeping siblings."""
     for key in path[:-1]:
-        nxt = cur.get(key)
-        if not isinstance(nxt, dict):
-            nxt = {}
-            cur[key] = nxt
-        cur = nxt
-    cur[path[-1]] = value
+        if not isinstance(obj.get(key), dict):
+            obj[key] = {}
+        obj = obj[key]
+    obj[path[-1]] = value
 
 
 def merge_properties_json(properties: str | None, edits) -> str:
-    """Apply ``edits`` (path, value, mode) in order to a JSON object text."""
+    """Apply ``edits`` (path, value) in order to a JSON object text."""
     try:
         obj = json.loads(properties) if properties else {}
     except ValueError:
@@ -57,7 +47,7 @@ def merge_properties_json(properties: str | None, edits) -> str:
     for edit in edits if edits is not None else ():
         path = [p for p in str(edit["path"]).split(".") if p]
         if path:
-            set_nested(obj, path, edit["value"], edit["mode"] == "override")
+            set_nested(obj, path, edit["value"])
     return json.dumps(obj, ensure_ascii=False, separators=(",", ":"))
 
 
@@ -79,7 +69,7 @@ def apply_metadata_patches(stations: DataFrame, patches: DataFrame) -> DataFrame
                     F.col("p.value").alias("value"), F.col("p.mode").alias("mode")))
     num = F.col("value").try_cast("double")
     path = F.col("key_path")
-    is_rename = path.rlike(RENAME_PATH)
+    is_rename = path.rlike(RENAME_PATH) & (F.coalesce("mode", F.lit("")) == "override")
     is_typed = path.isin(*NUMERIC_KEYS) & num.isNotNull()
     is_offset = path == "timezone_offset"
     json_path = F.when(path.startswith("properties."), F.substring(path, len("properties.") + 1, 1 << 20)).otherwise(path)
@@ -89,7 +79,7 @@ def apply_metadata_patches(stations: DataFrame, patches: DataFrame) -> DataFrame
         F.map_from_entries(F.collect_list(F.when(is_rename, F.struct(
             F.regexp_extract(path, RENAME_PATH, 1).cast("int"), F.col("value"))))).alias("channel_renames"),
         F.array_sort(F.collect_list(F.when(~is_rename & ~is_typed & ~is_offset, F.struct(
-            "written_at", "patch_id", json_path.alias("path"), "value", "mode")))).alias("edits"))
+            "written_at", "patch_id", json_path.alias("path"), "value")))).alias("edits"))
     j = base.join(per_station, list(STATION), "full")
     return j.select(
         *STATION,

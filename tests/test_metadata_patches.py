@@ -2,6 +2,7 @@
 the same rules on the stored tables, including patches for unknown
 stations, null values, numeric and non-numeric coordinates and renames."""
 
+import datetime as dt
 import json
 import re
 
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import frames
+from meteoloom.operators.metadata import apply_metadata_patches
 from meteoloom.plans import jobs
 
 RENAME = re.compile(r"^datastreams\[([0-9]+)\]\.name$")
@@ -21,13 +23,7 @@ def _number(text):
         return None
 
 
-def _set(obj, path, value, replace):
-    if replace:
-        node = value
-        for key in reversed(path[1:]):
-            node = {key: node}
-        obj[path[0]] = node
-        return
+def _set(obj, path, value):
     for key in path[:-1]:
         if not isinstance(obj.get(key), dict):
             obj[key] = {}
@@ -56,7 +52,7 @@ def expected_metadata(root):
         for p in edits:
             path, value = p["key_path"], p["value"]
             m = RENAME.match(path)
-            if m:
+            if m and p["mode"] == "override":
                 renames[int(m.group(1))] = value
             elif path in ("latitude", "longitude", "elevation") and _number(value) is not None:
                 row[path] = _number(value)
@@ -65,7 +61,7 @@ def expected_metadata(root):
             else:
                 if path.startswith("properties."):
                     path = path[len("properties."):]
-                _set(props, [x for x in path.split(".") if x], value, p["mode"] == "override")
+                _set(props, [x for x in path.split(".") if x], value)
         out[key] = (row["latitude"], row["longitude"], row["elevation"], row["utc_offset"],
                     json.dumps(props, sort_keys=True), renames)
     return out
@@ -81,3 +77,15 @@ def test_patches_match_plain_python(spark, scale):
                                              json.dumps(json.loads(r.properties), sort_keys=True),
                                              dict(r.channel_renames or {}))
     assert got == want
+
+
+def test_an_override_keeps_siblings(spark):
+    stations = spark.createDataFrame([(1, "toa5", "S", '{"site":{"a":1,"b":2}}')], "station_id long, provider string, station_key string, properties string")
+    for column, kind in (("latitude", "double"), ("longitude", "double"), ("elevation", "double"), ("utc_offset", "string"), ("updated_at", "timestamp")):
+        stations = stations.selectExpr("*", f"CAST(NULL AS {kind}) AS {column}")
+    at = dt.datetime(2024, 1, 1)
+    patches = spark.createDataFrame([(1, "toa5", "S", "site.a", "9", "override", at), (2, "toa5", "S", "datastreams[1].name", "T", "override", at),
+                                     (3, "toa5", "S", "datastreams[2].name", "U", "merge", at)],
+                                    "patch_id long, provider string, station_key string, key_path string, value string, mode string, written_at timestamp")
+    row = apply_metadata_patches(stations, patches).first()
+    assert json.loads(row.properties) == {"site": {"a": "9", "b": 2}, "datastreams[2]": {"name": "U"}} and row.channel_renames == {1: "T"}
