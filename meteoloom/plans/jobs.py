@@ -842,7 +842,7 @@ def publish_station_entities(spark: SparkSession, root: str, delivery=None) -> D
     from meteoloom.plans import publish_entities as pe
     t = _tables(spark, root)
     return pe.publish_station_entities(spark, t.weather_stations, t.channel_headers, t.vocab_triples,
-                                       t.sta_entities, _outbox_delivery(spark, delivery))
+                                       t.sta_entities, _outbox_delivery(spark, delivery)).drop("body")
 
 
 def publish_entities(spark: SparkSession, root: str, delivery=None) -> DataFrame:
@@ -855,7 +855,26 @@ def publish_entities(spark: SparkSession, root: str, delivery=None) -> DataFrame
     out = pe.publish_station_entities(spark, t.weather_stations, t.channel_headers, t.vocab_triples,
                                       t.sta_entities, _outbox_delivery(spark, delivery),
                                       types=("Thing", "Datastream"))
-    return out.filter(F.col("entity_type").isin("Thing", "Datastream"))
+    return out.filter(F.col("entity_type").isin("Thing", "Datastream")).drop("body")
+
+
+def stream_publish_entities(spark: SparkSession, root: str, delivery=None, stations: str | None = None,
+                            ledger: str | None = None, checkpoint: str | None = None, rejects: str | None = None) -> DataFrame:
+    """Follow the station table as a stream and send the service what differs
+    in Things, Locations, Sensors, ObservedProperties and Datastreams. Returns
+    each wanted entity's outcome against the service before the stream. Stations
+    without coordinates are stored at ``rejects``."""
+    from meteoloom.streaming import ingest as stream_ingest
+    from meteoloom.streaming import publish_entities as stream_entities
+    t = _tables(spark, root)
+    ctx = stream_entities.EntityContext(
+        headers=t.channel_headers, triples=t.vocab_triples, entities=t.sta_entities,
+        stations=stations or fresh_dir(spark, "stream-stations"), ledger=ledger or fresh_dir(spark, "stream-entity-ledger"),
+        delivery=_outbox_delivery(spark, delivery))
+    rows = stream_ingest.read_log_stream(spark, t.path("weather_stations"))
+    stream_entities.start_publish(rows, ctx, checkpoint or fresh_dir(spark, "stream-entity-checkpoint")).awaitTermination()
+    _set_apart(spark, ent.build_locations(stream_entities.seen_stations(spark, ctx)).errors, rejects, "stations-without-position")
+    return stream_entities.entity_outcomes(spark, ctx)
 
 
 def publication_backlog(spark: SparkSession, root: str) -> DataFrame:
