@@ -35,6 +35,7 @@ from meteoloom.llm.words import pieces, split_words
 
 FREQUENT = 131_072
 LONGEST = 48  # bytes of a lexicon word
+PIECE = 512 << 10  # bytes of text encoded at once: a worker's memory grows with them, its speed hardly
 TOKENIZER = "word_bpe_49k.json"
 
 
@@ -148,11 +149,18 @@ def frequent_words(docs: DataFrame, most: int = FREQUENT) -> list[bytes]:
     return sorted(top.column("word").to_pylist())
 
 
+@lru_cache(1)
+def _merger(content: str) -> Merger:
+    """The merges of this process, kept with the words they have met from one
+    lexicon to the next."""
+    return Merger(content)
+
+
 class Encoder:
     """The lexicon and merges as one executor process holds them."""
 
     def __init__(self, content: str, lexicon: str, ids: np.ndarray, bounds: np.ndarray):
-        self.merger, self.lexicon, self.ids, self.bounds = Merger(content), Lexicon(lexicon), ids, bounds
+        self.merger, self.lexicon, self.ids, self.bounds = _merger(content), Lexicon(lexicon), ids, bounds
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text."""
@@ -195,7 +203,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", into: str = "ids
         if name not in _encoders:
             _encoders.clear()
             _encoders[name] = Encoder(sent.value[0], SparkFiles.get(name), *sent.value[1:])
-        for piece in pieces(batches, text):
+        for piece in pieces(batches, text, PIECE):
             yield pa.RecordBatch.from_arrays([*piece.columns, _encoders[name].encode(piece.column(text))], [*piece.schema.names, into])
     return kept.mapInArrow(apply, kept.withColumn(into, F.array().cast("array<int>")).schema)
 
