@@ -95,7 +95,8 @@ def split_words(texts: pa.Array, gaps: np.ndarray = _SPACE) -> Words:
 
 
 def pieces(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in pieces of about ``most`` bytes of text."""
+    """The rows of ``batches`` in pieces of about ``most`` bytes of text. At
+    the end Arrow's spare memory goes back to the system."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -105,6 +106,7 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = PI
             stop = max(at + 1, int(np.searchsorted(bounds, bounds[at] + most, "right")) - 1)
             yield batch.slice(at, stop - at)
             at = stop
+    pa.default_memory_pool().release_unused()   # the worker stays and serves other tasks
 
 
 def shingles(words: Words, hashes: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
