@@ -53,6 +53,16 @@ def test_outbox_keeps_every_request_once(spark, scratch):
     assert spark.read.json(outbox + "/*").count() == 50
 
 
+def test_outbox_files_are_much_smaller_than_their_requests(spark, scratch):
+    outbox = Path(scratch) / uuid.uuid4().hex
+    body = '{"phenomenonTime":"2024-01-08T00:00:00.000Z","result":1.5,"resultTime":"2024-01-08T00:00:00.000Z"}'
+    reqs = spark.range(2000).select("id", F.lit("POST").alias("method"), F.lit("Datastreams(1)/Observations").alias("url"),
+                                    F.lit(body).alias("body")).coalesce(1)
+    out = Delivery(outbox=str(outbox))(spark, reqs)
+    assert out.select("id", "method", "url", "body").exceptAll(reqs).count() == 0 and out.count() == 2000
+    assert sum(f.stat().st_size for f in outbox.rglob("part-*")) < 2000 * len(body) / 4
+
+
 class ScriptedTransport(HttpTransport):
     """Answers from a fixed script instead of the network (made up for the test)."""
 
