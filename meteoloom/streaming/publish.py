@@ -100,7 +100,8 @@ def publish_batch(ctx: PublishContext, checkpoint: str):
         current = (spark.read.parquet(ctx.state_table).select(*KEY, "result")
                    .filter(in_span).join(touched, list(KEY), "left_semi"))
         known = known_observations(spark, ctx.sta_observations, ctx.ledger, in_span)
-        plan = plan_current(current, ctx.headers, ctx.entities, ctx.triples, ctx.allowed, ctx.blocked, known)
+        plan = plan_current(current, ctx.headers, ctx.entities, ctx.triples, ctx.allowed, ctx.blocked, known,
+                            delivered=batch)
         return observation_requests(plan)
 
     def run(batch: DataFrame, batch_id: int) -> None:

@@ -14,7 +14,8 @@ from pyspark import cloudpickle
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from meteoloom.plans.publish import observation_requests
+from meteoloom.operators.reconcile import first_existing_observations
+from meteoloom.plans.publish import observation_requests, plan_current
 from meteoloom.sinks.service import Delivery, HttpTransport, id_from_link
 from meteoloom.streaming import ingest, publish
 
@@ -63,6 +64,17 @@ def test_outbox_files_are_much_smaller_than_their_requests(spark, scratch):
     assert sum(f.stat().st_size for f in outbox.rglob("part-*")) < 2000 * len(body) / 4
 
 
+def test_planning_lists_the_properties_of_delivered_rows(spark):
+    delivered = spark.createDataFrame([("swob", "S1", "air_temp", t(1), "1.0")],
+                                      "provider string, station_key string, property string, phenomenon_time timestamp, result string")
+    current = delivered.withColumn("property", F.raise_error(F.lit("computed just to list its properties")).cast("string"))
+    known = first_existing_observations(spark.createDataFrame([], STA_OBS_SCHEMA))
+    args = [spark.createDataFrame([], kind) for kind in (HEADERS_SCHEMA, ENTITY_SCHEMA, TRIPLE_SCHEMA)]
+    plan_current(current, *args, None, None, known, delivered=delivered)
+    (row,) = plan_current(delivered, *args, None, None, known, delivered=delivered).collect()
+    assert (row.property, row.outcome) == ("air_temp", "unavailable")
+
+
 class ScriptedTransport(HttpTransport):
     """Answers from a fixed script instead of the network (made up for the test)."""
 
