@@ -4,7 +4,6 @@
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -12,13 +11,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoloom.sources.json_cache import SCHEMA_VERSION
-
-
-def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of ``folder`` and its path there."""
-    folder = re.sub(r"^file:/+", "/", folder.rstrip("/"))
-    return fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
+from meteoloom.sources.json_cache import SCHEMA_VERSION, cache_files, open_folder
 
 
 def day_files(current: DataFrame) -> DataFrame:
@@ -43,7 +36,7 @@ def export_json_cache(current: DataFrame, folder: str) -> None:
     a task that runs again leaves the same file.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _open(folder)
+        system, base = open_folder(folder)
         for batch in batches:
             for path, data in zip(batch.column("path").to_pylist(), batch.column("data").to_pylist(), strict=True):
                 target = f"{base}/{path}"
@@ -56,7 +49,7 @@ def export_json_cache(current: DataFrame, folder: str) -> None:
                     file.write(f'{{"schema_version": {SCHEMA_VERSION}, "data": {data}}}'.encode())
                 system.move(f"{target}.part", target)
             yield batch.select(["path"])
-    system, base = _open(folder)
+    system, base = open_folder(folder)
     system.create_dir(base, recursive=True)
     day_files(current).mapInArrow(write, "path string").write.format("noop").mode("overwrite").save()
 
@@ -64,10 +57,6 @@ def export_json_cache(current: DataFrame, folder: str) -> None:
 def read_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Every entry of the day files below ``folder``: path (from there),
     entry, timestamp, result, property."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").load(folder)
-    kind = "data map<string, struct<timestamp: string, result: string, property: string>>"
-    day = F.from_json(F.col("content").cast("string"), kind)
-    base = f"{_open(folder)[1]}/"
-    path = F.substr("path", F.locate(base, F.col("path")) + len(base))
-    return (files.filter(path.rlike(r"/[0-9]{4}/[0-9]{2}/[0-9]{2}\.json$"))
-            .select(path.alias("path"), F.explode(day["data"]).alias("entry", "value")).select("path", "entry", "value.*"))
+    day = F.from_json("content", "data map<string, struct<timestamp: string, result: string, property: string>>")
+    files = cache_files(spark, folder, r"/[0-9]{4}/[0-9]{2}/[0-9]{2}\.json$")
+    return files.select("path", F.explode(day["data"]).alias("entry", "value")).select("path", "entry", "value.*")

@@ -6,6 +6,8 @@ import json
 import os
 import uuid
 
+from meteoloom.sinks.json_cache import read_entries
+from meteoloom.sources import json_cache
 from meteoloom.sources.json_cache import read_json_cache
 
 
@@ -15,6 +17,24 @@ def _put(path, doc):
         json.dump(doc, fh, indent=2)
 
 
+def test_the_driver_lists_providers_only(spark, scratch, monkeypatch):
+    root = f"{scratch}/{uuid.uuid4().hex}"
+    for day in range(1, 29):
+        _put(f"{root}/toa5/A 1/2024/02/{day:02d}.json", {"schema_version": 2, "data": {
+            "k": {"timestamp": f"2024-02-{day:02d} 01:00:00 UTC", "result": str(day), "property": "Temp"}}})
+    _put(f"{root}/toa5/_B/2024/02/01.json", {"schema_version": 2, "data": {
+        "k": {"timestamp": "2024-02-01 01:00:00 UTC", "result": "0", "property": "Temp"}}})
+    seen = []
+    below = json_cache._below
+    monkeypatch.setattr(json_cache, "_below", lambda *args: seen.extend(found := below(*args)) or found)
+    loaded = read_json_cache(spark, root).observations
+    entries = read_entries(spark, root)
+    assert not loaded.inputFiles() and not entries.inputFiles()
+    assert {(r.station_key, r.result) for r in loaded.collect()} == {("A 1", str(d)) for d in range(1, 29)} | {("_B", "0")}
+    assert entries.count() == 29
+    assert set(seen) == {"toa5"}
+
+
 def test_cache_round_trip(spark, scratch):
     root = f"{scratch}/{uuid.uuid4().hex}"
     _put(f"{root}/toa5/A-1/2024/01/08.json", {"schema_version": 2, "data": {
