@@ -101,7 +101,6 @@ def cache_time(text):
     ``... UTC`` or ISO 8601 with an offset or ``Z``."""
     t = F.trim(text)
     return F.coalesce(
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss[.SSS] XX")),
         F.try_to_timestamp(F.regexp_replace(t, r" UTC$", " +0000"), F.lit("yyyy-MM-dd HH:mm:ss[.SSS] XX")),
         F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX")))
 
