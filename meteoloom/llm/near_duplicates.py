@@ -6,27 +6,22 @@ plain Jaccard similarity reaches a threshold; linked texts form classes.
 
 Improved consistent weighted sampling draws shingles from each text so that two
 texts share a draw as often as they are similar. Draws are taken together in
-bands, and texts that agree in a band form a group. What is kept of each text
-besides tells within a group which texts may be alike, so that whole texts are
-only read for those, and their exact similarity decides. For the weighted
-similarity that is a few bits of each draw. For the plain one it is an odd
-sketch: bits that tell which of 512 classes hold an odd number of the text's
-shingles. Sketches differ in more bits the more shingles only one text has.
-
-Large groups get a few centres, which link most of their texts. Then all texts
-of a group are compared that are not of one class yet, those that a centre has
-linked included.
+bands, and texts that agree in a band form a group. The whole texts of a group
+meet in one task, which finds their exact similarities and returns only as many
+links as connect them, so that no table of pairs is ever made.
+
+A group too large for one task is dealt over several, with a few of its texts
+in each of them, which link most others. Then the texts that are not of the
+group's main class yet are compared with all others of the group.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteoloom.llm.frames import free_name, stored, table
@@ -34,14 +29,11 @@ from meteoloom.llm.words import mix, pieces, shingles, split_words
 
 SIMILAR = 0.8
 BANDS, DRAWS = 10, 3  # draws in each band
-ODD = [f"odd{i}" for i in range(8)]  # columns of 64 bits
-SPREAD = 3  # standard deviations by which sketches may differ in more bits than expected
-AGREE = 23  # of all 30 draws, in texts that may be alike by weight alone; of those with a similarity of 0.8, five in six do
-KEPT = ["shingles", "weight", "even", "odd", *ODD]
 FREQUENT = 32_768  # words with a frequency of their own; rarer ones take the last one's
-LARGE = 32  # texts in a group that gets centres
-CENTRES = 3  # for each large group
-CELL = 4_000  # pairs compared at once, about
+ROOM = 400_000  # shingles compared in one task, about
+CENTRES = 3  # texts compared with all of their group before its main class is known
+SPREAD = 8  # texts of a large group that all of its tasks get, about
+MOST_BITS = 1 << 27  # of the table that tells which texts are in groups
 _TABLE = 1 << 14
 
 _draw = np.random.default_rng(31)
@@ -93,17 +85,8 @@ def weighted_shingles(texts: pa.Array, hashes: np.ndarray, weights: np.ndarray)
     return shingle[order][fresh], (mean[order][fresh] * often).astype(np.float32), first
 
 
-def odd_sketch(shingle: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """For each text, which classes of shingles have an odd number in it."""
-    size = 64 * len(ODD)
-    row = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    count = np.bincount(row * size + (shingle % np.uint64(size)).astype(np.int64), minlength=(len(first) - 1) * size)
-    return np.packbits((count & 1).astype(np.uint8)).view(np.int64).reshape(-1, len(ODD))
-
-
-def sample(shingle: np.ndarray, weight: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each text that has shingles, a hash of each band and four bits of
-    each draw, packed in two numbers.
+def sample(shingle: np.ndarray, weight: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each text that has shingles, a hash of each band.
 
     Each draw keeps the shingle with the smallest ln(a), where for a shingle of
     weight S: t = floor(ln(S) / r + b), ln(a) = ln(c) - r (t - b) - r, with r
@@ -111,7 +94,6 @@ def sample(shingle: np.ndarray, weight: np.ndarray, first: np.ndarray) -> tuple[
     shingle alone."""
     full = first[:-1][np.diff(first) > 0]
     bands = np.repeat(np.arange(BANDS, dtype=np.uint64)[None], len(full), axis=0)
-    bits = np.zeros((len(full), 2), np.uint64)
     log = np.log(weight)
     place = np.arange(len(shingle), dtype=np.int64)
     for draw in range(BANDS * DRAWS):
@@ -129,31 +111,7 @@ def sample(shingle: np.ndarray, weight: np.ndarray, first: np.ndarray) -> tuple[
         best = np.minimum.reduceat(rank, full) & 0xFFFFFFFF
         chosen = mix(shingle[best] + step[best].astype(np.int64).view(np.uint64))
         bands[:, draw // DRAWS] = mix(bands[:, draw // DRAWS] + chosen)
-        bits[:, draw % 2] |= (chosen & np.uint64(15)) << np.uint64(draw // 2 * 4)
-    return bands, bits
-
-
-def may_be_alike(one: str, other: str, threshold: float) -> Column:
-    """Whether two texts are of about one size, and agree in enough draws or
-    have sketches that differ in as few bits as those of texts that are alike."""
-    def both(name: str) -> tuple[Column, Column]:
-        return F.col(f"{one}.{name}"), F.col(f"{other}.{name}")
-
-    def of_a_size(name: str) -> Column:
-        return F.least(*both(name)) >= (threshold - 1e-4) * F.greatest(*both(name))
-
-    def other_draws(name: str) -> Column:
-        apart = both(name)[0].bitwiseXOR(both(name)[1])
-        apart = apart.bitwiseOR(F.shiftrightunsigned(apart, 1))
-        apart = apart.bitwiseOR(F.shiftrightunsigned(apart, 2))
-        return F.bit_count(apart.bitwiseAND(F.lit(0x111111111111111)))
-    size = 64 * len(ODD)
-    single = (both("shingles")[0] + both("shingles")[1]) * (1 - threshold) / (1 + threshold)  # that one text has alone, at most
-    expected = size / 2 * (1 - F.exp(-2 * single / size))
-    spread = F.sqrt(size / 4 * (1 - F.exp(-4 * single / size)) - single * F.exp(-4 * single / size))
-    differ = sum((F.bit_count(both(name)[0].bitwiseXOR(both(name)[1])) for name in ODD), F.lit(0))
-    return ((of_a_size("shingles") & (differ <= expected + SPREAD * spread + 1))
-            | (of_a_size("weight") & (other_draws("even") + other_draws("odd") <= BANDS * DRAWS - AGREE)))
+    return bands
 
 
 def similarity(left: tuple, i: int, right: tuple, j: int) -> tuple[float, float]:
@@ -167,6 +125,42 @@ def similarity(left: tuple, i: int, right: tuple, j: int) -> tuple[float, float]
     return shared / max(1e-9, float(v.sum()) + float(w.sum()) - shared), len(x) / max(1, len(a) + len(b) - len(x))
 
 
+def connect(made: tuple, rows: np.ndarray, label: np.ndarray, asked: np.ndarray, threshold: float) -> Iterator[tuple[int, int]]:
+    """Links that connect all similar texts of a group, as places in ``rows``,
+    which names its texts among those ``made``.
+
+    Texts of one ``label`` are connected already. The ``asked`` ones are
+    compared with all others. If that is every text, those of the class that
+    is largest after the first few are left out: all others still meet them."""
+    shingle, weight, first = made
+    count = first[rows + 1] - first[rows]
+    owner = np.repeat(np.arange(len(rows)), count)
+    at = np.arange(len(owner)) + np.repeat(first[rows] - np.cumsum(count) + count, count)
+    _, code, often = np.unique(shingle[at], return_inverse=True, return_counts=True)
+    own = weight[at]
+    total = np.bincount(owner, own, len(rows))
+    common = often[code] > 1  # the others are in no two texts
+    code, own, owner = code[common], own[common], owner[common]
+    bound = np.searchsorted(owner, np.arange(len(rows) + 1))
+    held, label, main = np.zeros(len(often), np.float32), label.copy(), None
+    for turn, one in enumerate(asked):
+        if turn == CENTRES and len(asked) == len(rows):
+            main = np.argmax(label == np.bincount(label).argmax())
+        if main is not None and label[one] == label[main]:
+            continue
+        mine = slice(bound[one], bound[one + 1])
+        held[code[mine]] = own[mine]
+        met = held[code]
+        held[code[mine]] = 0
+        shared, both = np.bincount(owner, np.minimum(met, own), len(rows)), np.bincount(owner[met > 0], minlength=len(rows))
+        alike = np.maximum(shared / (total + total[one] - shared), both / (count + count[one] - both)) >= threshold
+        near = np.flatnonzero(alike & (label != label[one]))
+        joined, where = np.unique(label[near], return_index=True)
+        yield from ((one, other) for other in near[where])
+        if len(joined):
+            label[np.isin(label, joined)] = label[one]
+
+
 def components(links: DataFrame) -> DataFrame:
     """The class of each linked node (a, b): node, class, the smallest node
     that it is connected to."""
@@ -183,92 +177,110 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _sketches(rows: DataFrame, weigh: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """What is kept of each row (doc_id, node, text) to find its group: all but
-    the text, and the bands and what tells which texts may be alike."""
+    """Each row (doc_id, node, text) with its bands and number of shingles
+    instead of its text."""
     sent = rows.sparkSession.sparkContext.broadcast(weigh)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             shingle, weight, first = weighted_shingles(piece.column("text"), *sent.value)
-            (bands, bits), count = sample(shingle, weight, first), np.diff(first)
-            draws = np.zeros((len(count), 2), np.int64)
-            draws[count > 0] = bits.view(np.int64)
-            total = np.diff(np.append(0, np.cumsum(weight, dtype=np.float64))[first]).astype(np.float32)
+            bands, count = sample(shingle, weight, first), np.diff(first)
             bounds = np.append(0, np.cumsum((count > 0) * BANDS)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [piece.column("doc_id"), piece.column("node"), pa.ListArray.from_arrays(bounds, bands.view(np.int64).ravel()),
-                 *map(pa.array, (count.astype(np.int32), total, *draws.T, *odd_sketch(shingle, first).T))], ["doc_id", "node", "bands", *KEPT])
+                 pa.array(count.astype(np.int32))], ["doc_id", "node", "bands", "shingles"])
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(sketch, f"doc_id {kind}, node binary, bands array<bigint>, shingles int, weight float, "
-                            + ", ".join(f"{name} bigint" for name in KEPT[2:]))
+    return rows.mapInArrow(sketch, f"doc_id {kind}, node binary, bands array<bigint>, shingles int")
 
 
-def _groups(sketches: DataFrame) -> DataFrame:
-    """The texts that agree in a band: mark, size, node, and what tells whether
-    they may be alike. Groups of the same texts have one mark."""
-    members = sketches.select(F.explode("bands").alias("band"), "node").distinct()
-    shared = members.groupBy("band").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("mark")).where("size > 1")
-    groups = members.join(shared, "band").drop("band").distinct()
-    return groups.join(sketches.select("node", *KEPT).distinct(), "node")
+def _groups(texts: DataFrame) -> DataFrame:
+    """The texts that agree in a band: mark, size, parts, node, doc_id,
+    shingles. Groups of the same texts have one mark. A group is compared in
+    as many ``parts`` as its texts need room."""
+    band = Window.partitionBy("band")
+    members = texts.select(F.explode(F.array_distinct("bands")).alias("band"), "node", "doc_id", "shingles")
+    return (members.withColumn("size", F.count("*").over(band)).withColumn("mark", F.bit_xor(F.xxhash64("node")).over(band))
+            .withColumn("parts", _parts(F.sum("shingles").over(band))).where("size > 1").drop("band").distinct())
 
 
-def _compared(pairs: DataFrame, rows: DataFrame, first: DataFrame, weigh: tuple[np.ndarray, np.ndarray], threshold: float) -> DataFrame:
-    """The ``pairs`` (a, b) with ``alike``, from their whole texts. ``first``
-    names one row (node, doc_id) for each text. Pairs meet in cells of bounded
-    size, so that a text of many pairs is sent once to each."""
+def _parts(count: Column) -> Column:
+    return F.ceil(count / F.lit(ROOM)).cast("int")
+
+
+def _dealt(count: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
+
+
+def _in_groups(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` without nearly all whose node is not ``wanted``, so that a join
+    of the two does not shuffle every text. A table of bits tells them apart."""
+    bits = min(MOST_BITS, 1 << (16 * wanted.count()).bit_length() + 6)
+    place = F.xxhash64("node").bitwiseAND(F.lit(bits - 1))
+    found = (wanted.select(place.alias("place")).groupBy(F.expr("shiftright(place, 6)").alias("at"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")).toArrow())
+    filled = np.zeros(bits // 64, np.int64)
+    filled[found.column("at").to_numpy()] = found.column("bits").to_numpy()
+    sent = rows.sparkSession.sparkContext.broadcast(filled)
+
+    @F.arrow_udf("boolean")
+    def known(places: pa.Array) -> pa.Array:
+        at = places.to_numpy(zero_copy_only=False)
+        return pa.array((sent.value[at >> 6] >> (at & 63)) & 1 == 1)
+    return rows.where(known(place))
+
+
+def _linked(members: DataFrame, rows: DataFrame, weigh: tuple[np.ndarray, np.ndarray], threshold: float) -> DataFrame:
+    """Pairs of similar texts (a, b) that connect those of each cell and mark.
+    ``members`` has node, doc_id, class, and the ``cells`` that it is sent to,
+    each with cell, mark and whether the text is ``asked`` for its links."""
     sent = rows.sparkSession.sparkContext.broadcast(weigh)
 
-    def compare(asked: pa.Table, given: pa.Table) -> pa.Table:
-        place = {}
-        for piece in pieces(given.select(["node", "text"]).to_batches()):
-            made = weighted_shingles(piece.column("text"), *sent.value)
-            place.update((key, (made, row)) for row, key in enumerate(piece.column("node").to_pylist()))
-        a, b = asked.column("a"), asked.column("b")
-        near = [max(similarity(*place[x], *place[y])) >= threshold for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)]
-        return pa.table({"a": a, "b": b, "alike": pa.array(near, pa.bool_())})
-    pairs = stored(pairs, "pairs")
-    side = max(1, math.ceil(math.sqrt(pairs.count() / CELL)))
-    row, column = (F.pmod(F.xxhash64(name), F.lit(side)) for name in ("a", "b"))
-    pairs = pairs.withColumn("cell", row * side + column)
-    cells = pairs.select(F.explode(F.array("a", "b")).alias("node"), "cell").groupBy("node").agg(F.collect_set("cell").alias("cells"))
+    def link(given: pa.Table) -> pa.Table:
+        made = [weighted_shingles(piece.column("text"), *sent.value) for piece in pieces(given.select(["text"]).to_batches())]
+        size = np.concatenate([np.diff(first) for *_, first in made])
+        whole = np.concatenate([one for one, *_ in made]), np.concatenate([one for _, one, _ in made]), np.append(0, np.cumsum(size))
+        mark, asked = given.column("mark").to_numpy(), given.column("asked").to_numpy()
+        label = given.column("class").combine_chunks().dictionary_encode().indices.to_numpy()
+        order = np.argsort(mark, kind="stable")
+        pairs = []
+        for group in np.split(order, np.flatnonzero(np.diff(mark[order])) + 1):
+            if len(group) == 2:
+                one, other = group
+                if label[one] != label[other] and max(similarity(whole, one, whole, other)) >= threshold:
+                    pairs.append((one, other))
+            else:
+                pairs += [(group[i], group[j]) for i, j in connect(whole, group, label[group], np.flatnonzero(asked[group]), threshold)]
+        one, other = np.array(pairs, np.int64).reshape(-1, 2).T
+        return pa.table({"a": given.column("node").take(pa.array(one)), "b": given.column("node").take(pa.array(other))})
     # Written first, so that Spark knows its size when it plans the join with all texts.
-    wanted = stored(cells.join(first, "node"), "wanted")
-    texts = (rows.join(wanted, ["doc_id", "node"]).dropDuplicates(["doc_id", "node"])
-             .select("node", "text", F.explode("cells").alias("place")))
-    return stored(pairs.groupBy("cell").cogroup(texts.groupBy("place"))
-                  .applyInArrow(compare, "a binary, b binary, alike boolean"), "compared")
-
-
-def _starred(groups: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of a large group's centre and a text that may be like it (a, b).
-    Texts that are not take part in the choice of the next centre."""
-    found, left = [], groups.where(F.col("size") > LARGE)
-    for _ in range(CENTRES):
-        met = left.groupBy("node").agg(F.sum("size").alias("met"))
-        centre = F.max_by(F.struct("node", *KEPT), F.struct("met", "node")).alias("centre")
-        centres = left.join(met, "node").groupBy("mark").agg(centre).select("mark", "centre.*")
-        tried = (left.alias("one").join(centres.alias("other"), "mark").where("one.node <> other.node")
-                 .select("one.*", F.col("other.node").alias("centre"), may_be_alike("one", "other", threshold).alias("near")).checkpoint())
-        found.append(tried.where("near").select(F.col("centre").alias("a"), F.col("node").alias("b")))
-        left = tried.where("not near").drop("centre", "near")
-    return reduce(DataFrame.union, found).distinct()
-
-
-def _links(groups: DataFrame, rows: DataFrame, first: DataFrame, weigh: tuple[np.ndarray, np.ndarray], threshold: float) -> DataFrame:
+    wanted = stored(members.groupBy("node", "doc_id", "class").agg(F.flatten(F.collect_list("cells")).alias("cells")), "wanted")
+    texts = _in_groups(rows, wanted).join(wanted, ["doc_id", "node"]).dropDuplicates(["doc_id", "node"])
+    return stored(texts.select("node", "class", "text", F.inline("cells")).groupBy("cell").applyInArrow(link, "a binary, b binary"), "links")
+
+
+def _links(groups: DataFrame, rows: DataFrame, weigh: tuple[np.ndarray, np.ndarray], threshold: float) -> DataFrame:
     """Pairs of similar texts (a, b) that connect all similar texts of each group."""
-    seen = _compared(_starred(groups, threshold), rows, first, weigh, threshold)
-    links = seen.where("alike").select("a", "b")
-    members = groups.join(components(links), "node", "left").withColumn("class", F.coalesce("class", "node"))
+    def cells(numbers: Column, name: Callable[[Column], Column], asked: bool) -> Column:
+        return F.transform(numbers, lambda k: F.struct(name(k).alias("cell"), "mark", F.lit(asked).alias("asked")))
+
+    def below(count: str) -> Column:
+        return F.sequence(F.lit(0), F.col(count) - 1)
+    total, most = groups.agg(F.coalesce(F.sum("shingles"), F.lit(0)), F.coalesce(F.max("parts"), F.lit(1))).first()
+    small = F.pmod("mark", F.lit(total // ROOM + 1))  # cells that hold many groups
+    parts = F.when(F.pmod(F.xxhash64("node", "mark"), "size") < SPREAD, below("parts")).otherwise(F.array(_dealt("parts")))
+    own = cells(parts, lambda k: F.when(F.col("parts") == 1, small).otherwise(F.xxhash64("mark", k)), True)
+    links = _linked(groups.withColumn("class", F.col("node")).withColumn("cells", own), rows, weigh, threshold)
+    if most == 1:
+        return links
+    members = groups.where("parts > 1").join(components(links), "node", "left").withColumn("class", F.coalesce("class", "node"))
     main = members.groupBy("mark", "class").agg(F.count("*").alias("n")).groupBy("mark").agg(F.max_by("class", F.struct("n", "class")).alias("main"))
     members = members.join(main, "mark").checkpoint()
-    one, other = members.where("class <> main").alias("one"), members.alias("other")
-    pairs = (one.join(other, F.col("one.mark") == F.col("other.mark"))
-             .where("one.class <> other.class and (other.class = other.main or one.node < other.node)")
-             .where(may_be_alike("one", "other", threshold))
-             .select(F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b")).distinct())
-    done = seen.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = _compared(pairs.join(done, ["a", "b"], "left_anti"), rows, first, weigh, threshold)
-    return links.union(rest.where("alike").select("a", "b"))
+    turns = members.where("class <> main").groupBy("mark").agg(_parts(F.sum("shingles")).alias("turns"))
+    # A text outside the main class is asked in one turn, where it meets each part of its group.
+    asked = cells(below("parts"), lambda k: F.xxhash64("mark", _dealt("turns"), k), True)
+    met = cells(below("turns"), lambda k: F.xxhash64("mark", k, _dealt("parts")), False)
+    across = members.join(turns, "mark").withColumn("cells", F.when(F.col("class") == F.col("main"), met).otherwise(F.concat(asked, met)))
+    return links.union(_linked(across, rows, weigh, threshold))
 
 
 def find_classes(docs: DataFrame, doc: str = "doc_id", text: str = "text", threshold: float = SIMILAR) -> DataFrame:
@@ -285,9 +297,9 @@ def find_classes(docs: DataFrame, doc: str = "doc_id", text: str = "text", thres
     rows = rows.withColumn("node", digest)
     weigh = word_weights(rows.select("text"))
     sketches = stored(_sketches(rows, weigh), "sketches")
-    first = sketches.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    groups = stored(_groups(sketches), "groups")
-    classes = components(_links(groups, rows, first, weigh, threshold))
+    texts = sketches.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("shingles").alias("shingles"))
+    groups = stored(_groups(texts), "groups")
+    classes = components(_links(groups, rows, weigh, threshold))
     placed = (sketches.select("doc_id", "node").distinct().join(classes, "node", "left")
               .select("doc_id", F.coalesce("class", "node").alias("class")).checkpoint())
     totals = placed.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -185,6 +186,29 @@ def test_all_links_of_a_crowded_group_are_found(spark):
     assert {r.doc_id: r.class_id for r in near_duplicates.find_classes(rows).collect()} == dict(enumerate(label))
 
 
+def test_links_of_a_crowded_group_grow_with_its_texts(spark, monkeypatch):
+    """A group of many texts, some of them nearly alike, makes about as many rows as it has texts, not as it has pairs.
+    Dealt over several tasks, it gives the same classes."""
+    draw, base = random.Random(8), prose(150).split()
+    texts = []
+    for k in range(240):
+        words = list(base)
+        for at in draw.sample(range(150), k % 12):
+            words[at] = f"edit{draw.randrange(3)}"
+        texts.append((k, " ".join(words)))
+    rows, linked = spark.createDataFrame(texts, "doc_id bigint, text string"), near_duplicates._linked
+    found = []
+    for room, calls in ((near_duplicates.ROOM, 1), (12_000, 2)):
+        made = []
+        monkeypatch.setattr(near_duplicates, "ROOM", room)
+        monkeypatch.setattr(near_duplicates, "_linked", lambda *given, made=made: made.append(linked(*given)) or made[-1])
+        found.append({r.doc_id: r.class_id for r in near_duplicates.find_classes(rows).collect()})
+        assert len(made) == calls
+        assert sum(links.distinct().count() for links in made) < 10 * len(texts)
+    assert found[0] == found[1]
+    assert 1 < len(set(found[0].values())) < len(texts)
+
+
 def test_an_id_with_two_texts_links_both(spark):
     one, two = prose(100), prose(100)
     docs = [(5, one), (5, two), (6, one + " more"), (7, two + " more")]
