@@ -3,7 +3,9 @@
 The corpus' most frequent words are merged once and compiled, with their ids,
 into a minimal acyclic transducer that every executor maps into memory. A text
 is then mostly looked up; only words outside the lexicon go through the merges,
-which give the same ids, so the lexicon's size decides the speed alone.
+which give the same ids, so the lexicon's size decides the speed alone. It
+holds words in small letters and without a closing mark, which is looked up by
+itself, so that one entry serves a word wherever it stands in a sentence.
 
 It reads tokenizer files of the kind with lower-casing, word ends and byte
 symbols. White space is not kept by such vocabularies: a decoded text is the
@@ -17,7 +19,7 @@ import os
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from pathlib import Path
@@ -31,12 +33,16 @@ from tokenizers import Tokenizer
 
 from meteoloom.llm.frames import table
 from meteoloom.llm.transducer import Lexicon, compile_lexicon
-from meteoloom.llm.words import pieces, split_words
+from meteoloom.llm.words import Words, pieces, split_words
 
 FREQUENT = 131_072
 LONGEST = 48  # bytes of a lexicon word
 TOKENIZER = "word_bpe_49k.json"
 
+_SMALL = np.arange(256, dtype=np.uint8)
+_SMALL[65:91] += 32  # A-Z
+_PLAIN = np.array([chr(byte).isalnum() and byte < 128 for byte in range(256)])
+
 
 class Merger:
     """Exact encoding of one word at a time, from a tokenizer file's content.
@@ -129,21 +135,36 @@ class Merger:
         return [*out, *self._encode_plain(text[at:])]
 
 
-def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different words of each piece with their counts, very long ones
-    left out."""
+def closing_marks(special: Iterable[str]) -> np.ndarray:
+    """Which bytes end a sentence or clause and are in no special token."""
+    return np.array([chr(byte) in ".,;:!?" and not any(chr(byte) in token for token in special) for byte in range(256)])
+
+
+def cut_words(texts: pa.Array, marks: np.ndarray) -> Words:
+    """The words of some texts. A closing mark after an ASCII letter or digit
+    is a word of its own, as it is to the tokenizer."""
+    words = split_words(texts)
+    last = words.end - 1
+    cut = np.flatnonzero((last > words.start) & marks[words.data[last]] & _PLAIN[words.data[last - 1]])
+    return Words(words.data, np.insert(words.start, cut + 1, last[cut]), np.insert(words.end, cut, last[cut]),
+                 words.first + np.searchsorted(cut, words.first))
+
+
+def count_words(batches: Iterator[pa.RecordBatch], marks: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The different words of each piece in small letters with their counts,
+    very long ones left out."""
     for piece in pieces(batches, most=8 << 20):
-        words = split_words(piece.column("text"))
+        words = cut_words(piece.column("text"), marks)
         short = words.end - words.start <= LONGEST
-        _, where, often = np.unique(words.hashes(lower=False)[short], return_index=True, return_counts=True)
-        text = words.data.tobytes()
+        _, where, often = np.unique(words.hashes()[short], return_index=True, return_counts=True)
+        text = _SMALL[words.data].tobytes()
         found = [text[a:b] for a, b in zip(words.start[short][where], words.end[short][where], strict=True)]
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), often], ["word", "n"])
 
 
-def frequent_words(docs: DataFrame, most: int = FREQUENT) -> list[bytes]:
+def frequent_words(docs: DataFrame, marks: np.ndarray, most: int = FREQUENT) -> list[bytes]:
     """The most frequent words of all texts, in order."""
-    top = (docs.select("text").mapInArrow(count_words, "word binary, n bigint")
+    top = (docs.select("text").mapInArrow(lambda batches: count_words(batches, marks), "word binary, n bigint")
            .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most).select("word").toArrow())
     return sorted(top.column("word").to_pylist())
 
@@ -153,11 +174,12 @@ class Encoder:
 
     def __init__(self, content: str, lexicon: str, ids: np.ndarray, bounds: np.ndarray):
         self.merger, self.lexicon, self.ids, self.bounds = Merger(content), Lexicon(lexicon), ids, bounds
+        self.marks = closing_marks(self.merger.special)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text."""
-        words = split_words(texts)
-        number = self.lexicon.find(words.data, words.start, words.end)
+        words = cut_words(texts, self.marks)
+        number = self.lexicon.find(_SMALL[words.data], words.start, words.end)
         unseen = np.flatnonzero(number < 0)
         text = words.data.tobytes()
         merged = self.merger.encode_words([text[a:b].decode() for a, b in zip(words.start[unseen], words.end[unseen], strict=True)])
@@ -181,7 +203,8 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", into: str = "ids
     context = docs.sparkSession.sparkContext
     content = Path(tokenizer).read_text(encoding="utf-8")
     merger = Merger(content)
-    words = frequent_words(docs.select(F.col(text).alias("text")), most)
+    words = frequent_words(docs.select(F.col(text).alias("text")), closing_marks(merger.special), most)
+    words = [word for word in words if not merger.marked.search(word.decode())]  # special tokens have capitals of their own
     merged = merger.encode_words([word.decode() for word in words])
     name = f"lexicon-{uuid.uuid4().hex}"
     path = Path(tempfile.mkdtemp(prefix="lexicon-")) / name

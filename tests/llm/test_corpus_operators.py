@@ -238,6 +238,26 @@ def test_bpe_equals_the_library(spark, odd):
             assert row.ids == ids and row.back == library.decode(ids, skip_special_tokens=False)
 
 
+def test_a_lexicon_word_is_found_in_any_place_of_a_sentence(tmp_path):
+    """Capitals and closing marks leave nothing to the merges, and special tokens keep their own capitals."""
+    from tokenizers import Tokenizer
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER), encoding="utf-8") as file:
+        content = file.read()
+    words = [b"!", b",", b".", b"5", b"another", b"word"]
+    transducer.compile_lexicon(words, tmp_path / "lexicon")
+    ids = bpe.Merger(content).encode_words([word.decode() for word in words])
+    bounds = np.append(0, np.cumsum([len(own) for own in ids]))
+    encoder = bpe.Encoder(content, str(tmp_path / "lexicon"), np.array(sum(ids, []), np.int32), np.append(bounds, 0))
+    merged, merge = [], encoder.merger.encode_words
+    encoder.merger.encode_words = lambda given: merged.extend(given) or merge(given)
+    special = next(iter(encoder.merger.special))
+    texts = ["Another word, WORD. 5! word .", "", f"{special}. {special.upper()}! É. it's. word.. a.b, ?!"]
+    library = Tokenizer.from_str(content)
+    assert encoder.encode(pa.array(texts[:2])).to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts[:2]]
+    assert merged == []
+    assert encoder.encode(pa.array(texts)).to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_quality_learns_from_good_and_unlabelled(spark, odd):
     good = [(i, prose(80)) for i in range(1_000, 1_300)]
     bad = [(i, " ".join(w.upper() + "!!" for w in prose(80).split())) for i in range(2_000, 2_100)]
