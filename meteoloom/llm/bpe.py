@@ -33,10 +33,11 @@ from tokenizers import Tokenizer
 
 from meteoloom.llm.frames import table
 from meteoloom.llm.transducer import Lexicon, compile_lexicon
-from meteoloom.llm.words import Words, pieces, split_words
+from meteoloom.llm.words import PIECE_BYTES, Words, pieces, split_words
 
 FREQUENT = 131_072
 LONGEST = 48  # bytes of a lexicon word
+REMEMBERED = 131_072  # merged words that a process keeps, of some 400 bytes each
 TOKENIZER = "word_bpe_49k.json"
 
 _SMALL = np.arange(256, dtype=np.uint8)
@@ -58,9 +59,11 @@ class Merger:
         self.end = model["end_of_word_suffix"]
         self.special = {token["content"]: token["id"] for token in file["added_tokens"]}
         self.marked = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
-        rules = Tokenizer.from_str(content)
+        # Without its vocabulary, which only takes room here.
+        bare = file | {"added_tokens": [], "post_processor": None, "model": model | {"vocab": {}, "merges": []}}
+        rules = Tokenizer.from_str(json.dumps(bare))
         self.normalise, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
-        self.merge = lru_cache(400_000)(self._merge)
+        self.merge = lru_cache(REMEMBERED)(self._merge)
 
     def tokens(self) -> list[str]:
         """The vocabulary's strings by id."""
@@ -153,7 +156,7 @@ def cut_words(texts: pa.Array, marks: np.ndarray) -> Words:
 def count_words(batches: Iterator[pa.RecordBatch], marks: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The different words of each piece in small letters with their counts,
     very long ones left out."""
-    for piece in pieces(batches, most=8 << 20):
+    for piece in pieces(batches, most=2 * PIECE_BYTES):
         words = cut_words(piece.column("text"), marks)
         short = words.end - words.start <= LONGEST
         _, where, often = np.unique(words.hashes()[short], return_index=True, return_counts=True)
@@ -206,6 +209,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", into: str = "ids
     words = frequent_words(docs.select(F.col(text).alias("text")), closing_marks(merger.special), most)
     words = [word for word in words if not merger.marked.search(word.decode())]  # special tokens have capitals of their own
     merged = merger.encode_words([word.decode() for word in words])
+    merger.merge.cache_clear()  # each word comes once
     name = f"lexicon-{uuid.uuid4().hex}"
     path = Path(tempfile.mkdtemp(prefix="lexicon-")) / name
     compile_lexicon(words, path)

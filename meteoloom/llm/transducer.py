@@ -8,30 +8,29 @@ memory, and many words are looked up at once.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
 
 
-def _minimal(words: Sequence[bytes]) -> tuple[list[dict[int, int]], list[bool], int]:
-    """Arcs and finality of each state of the minimal automaton of sorted,
-    different words, and its first state. Targets come before their sources."""
-    arcs: list[dict[int, int]] = []
-    final: list[bool] = []
-    known: dict[tuple, int] = {}
+def _minimal(words: Sequence[bytes]) -> list[bytes]:
+    """The states of the minimal automaton of sorted, different words, targets
+    before their sources and the first state last. Each is packed as integers,
+    which take a tenth of the room of objects: whether a word ends there, the
+    bytes of its arcs, and their targets."""
+    known: dict[bytes, int] = {}
     open_states: list[tuple[dict[int, int], bool]] = [({}, False)]  # along the last word
     last = b""
 
+    def packed(own: dict[int, int], ends: bool) -> bytes:
+        return array("i", [ends, *own, *own.values()]).tobytes()
+
     def close(depth: int) -> None:
         while len(open_states) > depth + 1:
-            own, ends = open_states.pop()
-            key = (ends, *own.items())
-            if key not in known:
-                known[key] = len(arcs)
-                arcs.append(own)
-                final.append(ends)
-            open_states[-1][0][last[len(open_states) - 1]] = known[key]
+            state = known.setdefault(packed(*open_states.pop()), len(known))
+            open_states[-1][0][last[len(open_states) - 1]] = state
     for word in words:
         shared = 0
         while shared < min(len(word), len(last)) and word[shared] == last[shared]:
@@ -42,23 +41,29 @@ def _minimal(words: Sequence[bytes]) -> tuple[list[dict[int, int]], list[bool],
         open_states[-1] = (open_states[-1][0], True)
         last = word
     close(0)
-    arcs.append(open_states[0][0])
-    final.append(open_states[0][1])
-    return arcs, final, len(arcs) - 1
+    return [*known, packed(*open_states[0])]
+
+
+def _unpacked(state: bytes) -> tuple[int, list[tuple[int, int]]]:
+    """Whether a word ends in a state, and its arcs."""
+    ends, *rest = array("i", state)
+    return ends, list(zip(rest[:len(rest) // 2], rest[len(rest) // 2:], strict=True))
 
 
 def compile_lexicon(words: Sequence[bytes], path: Path) -> None:
     """Write the transducer of sorted, different words to ``path``."""
-    arcs, final, root = _minimal(words)
-    below = [0] * len(arcs)  # words that end at or after a state
-    for state, own in enumerate(arcs):
-        below[state] = final[state] + sum(below[target] for target in own.values())
+    arcs = _minimal(words)
+    final, below = array("i"), array("i")  # below: words that end at or after a state
+    for state in arcs:
+        ends, own = _unpacked(state)
+        final.append(ends)
+        below.append(ends + sum(below[target] for _, target in own))
     base = np.zeros(len(arcs) + 1, np.int32)
     taken = bytearray(b"\1" * 256)  # the first slots stay empty, so that no base is negative
-    placed: list[tuple[int, int, int, int]] = []
+    placed = array("i")
     begin = dict.fromkeys(range(257), 256)  # where to look next for room for so many arcs
     for state in sorted(range(len(arcs)), key=lambda s: -len(arcs[s])):
-        own = sorted(arcs[state].items())
+        _, own = _unpacked(arcs[state])
         if not own:
             continue
         free = begin[len(own)]
@@ -70,15 +75,15 @@ def compile_lexicon(words: Sequence[bytes], path: Path) -> None:
                 break
             free += 1
         begin[len(own)] = free
-        base[state], passed = at, int(final[state])
+        base[state], passed = at, final[state]
         for byte, target in own:
             taken[at + byte] = 1
-            placed.append((at + byte, state, target, passed))
+            placed.extend((at + byte, state, target, passed))
             passed += below[target]
-    rows = np.array(placed, np.int64).reshape(-1, 4)
+    rows = np.array(placed, np.int32).reshape(-1, 4)
     table = np.full((3, int(rows[:, 0].max(initial=0)) + 257), -1, np.int32)
     table[:, rows[:, 0]] = rows[:, 1:].T
-    base[-1] = root
+    base[-1] = len(arcs) - 1
     ends = np.array(final, np.int32)
     longest = max(map(len, words), default=0)
     head = np.array([len(base), table.shape[1], longest], np.int32)

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 PIECE_BYTES = 2 << 20  # of text worked on at once; longer texts come alone
+_BLOCK = 1 << 17  # bytes hashed at once, which take some thirty times the room
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -31,7 +32,7 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(factors, dtype=np.uint64)
 
 
-_tables = {"up": _powers(_STEP, 1), "down": _powers(_BACK, 1)}
+_UP, _DOWN = _powers(_STEP, _BLOCK), _powers(_BACK, _BLOCK)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -62,12 +63,18 @@ class Words:
     def hashes(self, lower: bool = True) -> np.ndarray:
         """A 64-bit hash of each word (unsigned, never 0); ASCII capitals
         count as small letters if ``lower``."""
-        size = len(self.data)
-        if len(_tables["up"]) < size + 1:
-            _tables.update(up=_powers(_STEP, size + 1), down=_powers(_BACK, size + 1))
-        sums = np.zeros(size + 1, np.uint64)
-        np.cumsum((_LOWER if lower else _BYTE)[self.data] * _tables["up"][:size], out=sums[1:])
-        own = (sums[self.end] - sums[self.start]) * _tables["down"][self.start]
+        codes, own = _LOWER if lower else _BYTE, np.zeros(len(self.start), np.uint64)
+        at = 0
+        while at < len(own):
+            low = self.start[at]
+            stop = max(at + 1, int(np.searchsorted(self.end, low + _BLOCK, "right")))
+            data = self.data[low:self.end[stop - 1]]
+            up = _UP if len(data) <= _BLOCK else _powers(_STEP, len(data))  # one very long word
+            sums = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum(codes[data] * up[:len(data)], out=sums[1:])
+            start = self.start[at:stop] - low
+            own[at:stop] = (sums[self.end[at:stop] - low] - sums[start]) * _DOWN[start]
+            at = stop
         return mix(own + (self.end - self.start).astype(np.uint64)) | np.uint64(1)
 
 
